@@ -36,3 +36,13 @@ def calendar_columns(day: Column | str) -> dict[str, Column]:
 
 CALENDAR_COLUMNS = ["month", "day_of_month", "weekday", "iso_week", "quarter", "is_weekend",
                     "month_name"]
+
+
+def utc_minute_text(ts: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm`` of a timestamp in UTC, seconds cut (not rounded)."""
+    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    of_day = F.pmod(micros, F.lit(_MICROS_PER_DAY))
+    hour = F.floor(of_day / F.lit(3_600_000_000)).cast("int")
+    minute = F.floor(F.pmod(of_day, F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int")
+    return F.concat(utc_date(ts).cast("string"), F.lit(" "), F.lpad(hour.cast("string"), 2, "0"),
+                    F.lit(":"), F.lpad(minute.cast("string"), 2, "0"))
