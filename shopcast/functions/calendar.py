@@ -46,3 +46,16 @@ def utc_minute_text(ts: Column | str) -> Column:
     minute = F.floor(F.pmod(of_day, F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int")
     return F.concat(utc_date(ts).cast("string"), F.lit(" "), F.lpad(hour.cast("string"), 2, "0"),
                     F.lit(":"), F.lpad(minute.cast("string"), 2, "0"))
+
+
+def utc_iso_text(ts: Column | str) -> Column:
+    """ISO-8601 text of a timestamp in UTC with microseconds and a ``+00:00`` offset."""
+    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    of_day = F.pmod(micros, F.lit(_MICROS_PER_DAY))
+    parts = [F.floor(of_day / F.lit(3_600_000_000)),
+             F.floor(F.pmod(of_day, F.lit(3_600_000_000)) / F.lit(60_000_000)),
+             F.floor(F.pmod(of_day, F.lit(60_000_000)) / F.lit(1_000_000))]
+    hh, mi, ss = [F.lpad(p.cast("int").cast("string"), 2, "0") for p in parts]
+    frac = F.lpad(F.pmod(of_day, F.lit(1_000_000)).cast("string"), 6, "0")
+    return F.concat(utc_date(ts).cast("string"), F.lit("T"), hh, F.lit(":"), mi, F.lit(":"), ss,
+                    F.lit("."), frac, F.lit("+00:00"))
