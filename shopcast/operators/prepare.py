@@ -25,6 +25,11 @@ FEATURE_ORDER = ["stock_code_code", "unit_price_z", "country_code", "n_lines_z",
                  "lag_7_z", "lag_14_z", "lag_30_z", "rolling_mean_7_z", "rolling_std_7_z",
                  "rolling_mean_30_z", "month", "day_of_month", "weekday", "iso_week", "quarter",
                  "is_weekend", "month_name_code"]
+# Facts of the day being predicted (its mean line price and line count). Scoring a
+# future or other day copies them from the latest row, so the published forecaster
+# leaves them out and uses only what is known before the target day.
+SAME_DAY_FEATURES = ["unit_price_z", "n_lines_z"]
+FORECAST_FEATURES = [f for f in FEATURE_ORDER if f not in SAME_DAY_FEATURES]
 TRAINING_COLUMNS = (["stock_code", "day", "split", "quantity", "stock_code_code", "country_code",
                      "month_name_code"] + [f"{c}_z" for c in SCALED] + CALENDAR_NUMERIC)
 SPLITS = ["train", "val", "test"]
