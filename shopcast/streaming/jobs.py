@@ -10,9 +10,11 @@ same job serves scheduled catch-up runs and tests.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -56,6 +58,10 @@ def latest(spark: SparkSession, updates_path: str, keys: list[str], order: str)
 
 # ---------------------------------------------------------------- stock ledger
 
+# Functions of this module run in Python workers; ship them by value so executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STOCK_STATE = "stock long, last_movement_id long"
 STOCK_OUT = "product_id string, final_stock long, last_movement_id long"
 
