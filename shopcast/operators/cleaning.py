@@ -31,8 +31,18 @@ def dedup_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*INVOICE_BUSINESS_COLUMNS).dropDuplicates()
 
 
+def price_missing() -> Column:
+    """A null price, or NaN (which a spreadsheet export means as an empty cell)."""
+    return F.col("UnitPrice").isNull() | F.isnan("UnitPrice")
+
+
 def is_complete() -> Column:
-    return F.expr(" AND ".join(f"{c} IS NOT NULL" for c in REQUIRED_VALUES))
+    """Every required value present; written as plain null checks so that Spark can
+    push them into the Parquet scan."""
+    present = F.col(REQUIRED_VALUES[0]).isNotNull()
+    for c in REQUIRED_VALUES[1:]:
+        present = present & F.col(c).isNotNull()
+    return present & ~F.isnan("UnitPrice")
 
 
 def is_valid_sale() -> Column:
@@ -45,7 +55,7 @@ def is_valid_sale() -> Column:
 
 
 def drop_incomplete(lines: DataFrame) -> DataFrame:
-    return lines.na.drop(how="any", subset=REQUIRED_VALUES)
+    return lines.filter(is_complete())
 
 
 def valid_sales(lines: DataFrame) -> DataFrame:
@@ -60,17 +70,18 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 def rule_reasons(repeat: Column | None = None) -> Column:
     """Array of every failed rule of a line, in :data:`REASONS` order.
 
-    A null value is reported as missing and never also as non-positive.
+    A null (or NaN) value is reported as missing and never also as non-positive.
     """
     checks = [
         (repeat if repeat is not None else F.lit(False), "repeat"),
         (F.col("Description").isNull(), "missing_description"),
         (F.col("CustomerID").isNull(), "missing_customer"),
-        (F.col("UnitPrice").isNull(), "missing_price"),
+        (price_missing(), "missing_price"),
         (F.col("InvoiceDate").isNull(), "missing_date"),
         (F.col("Quantity").isNull(), "missing_quantity"),
         (F.coalesce(F.col("Quantity") <= 0, F.lit(False)), "non_positive_quantity"),
-        (F.coalesce(F.col("UnitPrice") <= 0, F.lit(False)), "non_positive_price"),
+        (F.coalesce((F.col("UnitPrice") <= 0) & ~F.isnan("UnitPrice"), F.lit(False)),
+         "non_positive_price"),
         (F.coalesce(F.col("InvoiceNo").startswith("C"), F.lit(False)), "cancelled"),
     ]
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in checks]))

@@ -98,8 +98,8 @@ def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet",
 
     The file's own header is compared with the eight business columns first, and the
     read fails naming every missing one; the data is then read with the declared
-    schema, so later steps never see inferred or drifting types. A NaN price becomes
-    null, so it counts as missing like any other absent value.
+    schema, so later steps never see inferred or drifting types. Values are passed
+    through untouched so that cleaning predicates reach the Parquet scan.
 
     ``with_row_id`` adds ``_row_file`` and ``_row_index`` (Parquet only): the file and
     the position of each row in it, a stable identity of a physical row that survives
@@ -119,5 +119,4 @@ def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet",
     if with_row_id:
         extra = [F.col("_metadata.file_path").alias(ROW_ID[0]),
                  F.col("_metadata.row_index").alias(ROW_ID[1])]
-    price = F.when(~F.isnan("UnitPrice"), F.col("UnitPrice")).alias("UnitPrice")
-    return df.select(*[price if c == "UnitPrice" else F.col(c) for c in df.columns], *extra)
+    return df.select(*df.columns, *extra) if extra else df
