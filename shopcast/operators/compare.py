@@ -2,7 +2,8 @@
 
 Input is ``(segment, block, model, value)``: one score (RMSE, say) per model and block
 (a series and fold), with one test per segment. Ranks inside a block are windows over
-the block's ``k`` rows; every sum, count and rank total is a Spark aggregation, and
+the block's ``k`` rows; ranks across a segment's blocks come from range-partitioned
+positions; every sum, count and rank total is a Spark aggregation, and
 only the final one-row-per-test statistics go through the distribution helpers of
 :mod:`shopcast.functions.stats`. Pairwise tests use rank sums (Mann-Whitney form for
 Cliff's delta), never the all-pairs product of a pair's values.
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopcast.functions.stats import chi2_sf_udf, t_quantile_udf, wilcoxon_p_udf
+from shopcast.operators.ordering import positions
 
 ALPHA = 0.05
 MODELS = ["mlp", "lstm", "gru", "cnn_lstm", "cnn_gru", "tft"]
@@ -38,6 +40,16 @@ def average_rank(value: str, keys: list[str], ascending: bool = True) -> Column:
     return F.rank().over(w) + (F.count(F.lit(1)).over(peers) - 1) / 2.0
 
 
+def spread_average_rank(df: DataFrame, value: str, keys: list[str], out: str) -> DataFrame:
+    """:func:`average_rank` for groups that can be large (all blocks of a segment):
+    positions come from range partitioning, and each tie group's mean position from
+    one aggregation joined back, so no group is ranked inside a single task."""
+    numbered = positions(df, [value], out="_pos", partition_by=keys)
+    ties = numbered.groupBy(*keys, value).agg(
+        ((F.min("_pos") + F.max("_pos")) / 2.0).alias(out))
+    return numbered.join(ties, [*keys, value]).drop("_pos")
+
+
 def models_per_segment(long: DataFrame) -> DataFrame:
     return long.groupBy(SEG).agg(F.countDistinct(MODEL).cast("int").alias("k"))
 
@@ -134,7 +146,7 @@ def wilcoxon_pairs(long: DataFrame) -> DataFrame:
     """Two-sided Wilcoxon signed-rank test (Pratt zeros) for every model pair per
     segment, Bonferroni-adjusted over the segment's pairs, naming the better model."""
     paired = paired_differences(long).withColumn("absd", F.abs("d"))
-    ranked = paired.withColumn("r", average_rank("absd", PAIR))
+    ranked = spread_average_rank(paired, "absd", PAIR, "r")
     sums = ranked.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("N"), F.count_if(F.col("d") == 0).alias("z0"),
         F.sum(F.when(F.col("d") > 0, F.col("r"))).alias("wp"),
@@ -182,7 +194,7 @@ def effect_sizes(long: DataFrame) -> DataFrame:
         F.count_if(F.col("d") > 0).alias("_pos"), F.count_if(F.col("d") < 0).alias("_neg"))
     pooled = paired.select(*PAIR, F.lit(1).alias("_is_a"), F.col("va").alias("_x")).unionByName(
         paired.select(*PAIR, F.lit(0).alias("_is_a"), F.col("vb").alias("_x")))
-    ranks = (pooled.withColumn("_r", average_rank("_x", PAIR))
+    ranks = (spread_average_rank(pooled, "_x", PAIR, "_r")
              .groupBy(*PAIR).agg(F.sum(F.when(F.col("_is_a") == 1, F.col("_r"))).alias("_ra")))
     stats = model_pairs(long).join(basic, PAIR, "left").join(ranks, PAIR, "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("double")
