@@ -113,3 +113,27 @@ def quarantine_lines(lines_with_row_id: DataFrame, row_id: list[str]) -> DataFra
     return (flagged
             .withColumn("reasons", rule_reasons(F.col("repeat")))
             .withColumn("accepted", F.size("reasons") == 0))
+
+
+# Types of the invoice-line columns after strict casting.
+STRICT_TYPES = {"InvoiceDate": "timestamp", "CustomerID": "long", "Quantity": "long",
+                "UnitPrice": "double"}
+
+
+def strict_cast(lines: DataFrame) -> DataFrame:
+    """Cast text columns of complete lines to their types, failing on bad input.
+
+    Runs under ANSI casts, so an unreadable value raises instead of becoming null.
+    Customer and quantity texts such as ``17850.0`` go through double first and are
+    truncated to whole numbers.
+    """
+    out = lines
+    for c, t in STRICT_TYPES.items():
+        col = F.col(c)
+        if t == "long":
+            col = F.when(col.isNull(), F.lit(None)).otherwise(
+                col.cast("string").cast("double").cast("long"))
+        else:
+            col = col.cast(t)
+        out = out.withColumn(c, col)
+    return out

@@ -31,14 +31,23 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     return reloaded.select(*schema.fieldNames())
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+# Text is kept exactly: no trimming of leading or trailing blanks on either side.
+CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite",
+              partition_by: list[str] | None = None) -> str:
     """UTF-8 CSV with a header line."""
-    df.write.mode(mode).option("header", "true").option("encoding", "UTF-8").csv(path)
+    writer = df.write.mode(mode).options(**CSV_OPTIONS)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.option("header", "true").option("encoding", "UTF-8").schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> str:

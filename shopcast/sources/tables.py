@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopcast.functions.calendar import utc_iso_text
+
 _S, _L, _I, _D, _TS, _B = (T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(),
                            T.TimestampType(), T.BooleanType())
 
@@ -120,3 +122,30 @@ def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet",
         extra = [F.col("_metadata.file_path").alias(ROW_ID[0]),
                  F.col("_metadata.row_index").alias(ROW_ID[1])]
     return df.select(*df.columns, *extra) if extra else df
+
+
+CATALOG_SEED_SCHEMA = _schema(
+    ("stock_code", _S), ("name", _S), ("description", _S), ("price", _D), ("stock", _I),
+    ("total_sold_historico", _L))
+
+
+def seed_catalog(spark: SparkSession, catalog: DataFrame, seed_path: str,
+                 json_array: bool = True) -> DataFrame:
+    """Load featured products (a JSON array file, or JSON lines) into an empty catalog.
+
+    Only an empty catalog is seeded (checked with ``isEmpty``, which reads one row);
+    a missing price or stock becomes 0 and a missing description the empty text.
+    """
+    if not catalog.isEmpty():
+        return catalog
+    seed = (spark.read.schema(CATALOG_SEED_SCHEMA).option("multiLine", str(json_array).lower())
+            .json(seed_path)
+            .filter(F.col("name").isNotNull()))
+    return seed.select(F.sha2(F.concat_ws("|", F.coalesce("stock_code", F.lit("")), "name"), 256)
+                       .substr(1, 32).alias("id"),
+                       "stock_code", "name",
+                       F.coalesce("description", F.lit("")).alias("description"),
+                       F.coalesce("price", F.lit(0.0)).alias("price"),
+                       F.coalesce("stock", F.lit(0)).alias("stock"),
+                       F.lit(None).cast("string").alias("image_data"),
+                       utc_iso_text(F.current_timestamp()).alias("created_at"))
