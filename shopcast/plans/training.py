@@ -38,7 +38,7 @@ def build_training_set(spark: SparkSession, folder: str, out: str | None = None)
     encoded = prepare.apply_scaler(prepare.apply_dictionaries(features, dictionaries), scaler)
     split = prepare.chronological_split(encoded)
     prepare.require(prepare.quality_gate(split.select(*prepare.FEATURE_ORDER)))
-    split.write.mode("overwrite").partitionBy("split").parquet(f"{base}/splits")
+    split.write.partitionBy("split").parquet(f"{base}/splits")
     rows = load_training_set(spark, f"{base}/splits")
     return {"path": base, "rows": rows, "dictionaries": dictionaries, "scaler": scaler,
             "features": features}

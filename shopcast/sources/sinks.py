@@ -15,7 +15,9 @@ def output_path(spark: SparkSession, out: str | None, name: str) -> str:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "overwrite") -> str:
+                  mode: str = "errorifexists") -> str:
+    """Write Parquet to a path that must not exist yet: no job removes data it did
+    not create."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -36,7 +38,7 @@ CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "ignoreLeadingWhiteSpace":
                "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite",
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists",
               partition_by: list[str] | None = None) -> str:
     """UTF-8 CSV with a header line."""
     writer = df.write.mode(mode).options(**CSV_OPTIONS)
@@ -50,6 +52,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     df.write.mode(mode).json(path)
     return path
