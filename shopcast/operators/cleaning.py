@@ -123,17 +123,16 @@ STRICT_TYPES = {"InvoiceDate": "timestamp", "CustomerID": "long", "Quantity": "l
 def strict_cast(lines: DataFrame) -> DataFrame:
     """Cast text columns of complete lines to their types, failing on bad input.
 
-    Runs under ANSI casts, so an unreadable value raises instead of becoming null.
-    Customer and quantity texts such as ``17850.0`` go through double first and are
-    truncated to whole numbers.
+    A value that is present but does not cast raises an error whatever the session's
+    ANSI setting. Customer and quantity texts such as ``17850.0`` go through double
+    first and are truncated to whole numbers.
     """
     out = lines
     for c, t in STRICT_TYPES.items():
-        col = F.col(c)
-        if t == "long":
-            col = F.when(col.isNull(), F.lit(None)).otherwise(
-                col.cast("string").cast("double").cast("long"))
-        else:
-            col = col.cast(t)
-        out = out.withColumn(c, col)
+        raw = F.col(c)
+        text = raw.cast("string")
+        cast = text.try_cast("double").try_cast("long") if t == "long" else text.try_cast(t)
+        failed = F.raise_error(F.concat(F.lit(f"unreadable {c}: "), text))
+        out = out.withColumn(c, F.when(raw.isNotNull() & cast.isNull(), failed.cast(t))
+                             .otherwise(cast))
     return out

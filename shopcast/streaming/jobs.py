@@ -13,6 +13,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -68,25 +69,29 @@ STOCK_OUT = "product_id string, final_stock long, last_movement_id long"
 
 def _apply_movements(key: tuple, batches: Iterator[pd.DataFrame],
                      state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one product's new movements in id order, floored at zero; movement ids
-    at or below the last applied one were already applied and are skipped."""
+    """Apply one product's new movements in id order, floored at zero.
+
+    Movement ids at or below the last applied one were applied before and are
+    skipped, as are repeats inside the batch. The floor is vectorized: with ``S``
+    the stock plus the cumulative deltas, the floored stock is
+    ``S - min(0, running minimum of S)``.
+    """
+    pdf = pd.concat(list(batches), ignore_index=True)
     if state.exists:
         stock, last_id = state.get
     else:
-        stock, last_id = None, None
-    for pdf in batches:
-        pdf = pdf.sort_values("movement_id")
-        for movement_id, delta, opening in zip(pdf["movement_id"], pdf["delta"], pdf["opening"]):
-            if last_id is not None and movement_id <= last_id:
-                continue
-            if stock is None:
-                stock = int(opening)
-            stock = max(0, stock + int(delta))
-            last_id = int(movement_id)
-    if stock is not None:
-        state.update((stock, last_id))
-        yield pd.DataFrame({"product_id": [key[0]], "final_stock": [stock],
-                            "last_movement_id": [last_id]})
+        stock, last_id = int(pdf["opening"].iloc[0]), None
+    new = pdf.drop_duplicates("movement_id").sort_values("movement_id")
+    if last_id is not None:
+        new = new[new["movement_id"] > last_id]
+    if new.empty:
+        return
+    level = stock + np.cumsum(new["delta"].to_numpy(dtype=np.int64))
+    floored = level - np.minimum(0, np.minimum.accumulate(level))
+    stock, last_id = int(floored[-1]), int(new["movement_id"].iloc[-1])
+    state.update((stock, last_id))
+    yield pd.DataFrame({"product_id": [key[0]], "final_stock": [stock],
+                        "last_movement_id": [last_id]})
 
 
 def stock_ledger_stream(spark: SparkSession, folder: str, work: str,
