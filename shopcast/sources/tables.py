@@ -79,10 +79,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, name) for name in names]
-
-
 def _header_columns(spark: SparkSession, path: str, fmt: str, options: dict) -> list[str]:
     """Column names as the file itself declares them (footer, header line or a sample)."""
     reader = spark.read.format(fmt).options(**options)

@@ -11,7 +11,7 @@ same job serves scheduled catch-up runs and tests.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -168,6 +168,3 @@ def demand_stream(spark: SparkSession, folder: str, work: str,
     run(daily, f"{work}/updates", f"{work}/checkpoint")
     return latest(spark, f"{work}/updates", ["stock_code", "day"], "n_lines").select(
         "stock_code", "day", "quantity", "n_lines", "unit_price")
-
-
-StreamJob = Callable[[SparkSession, str, str], DataFrame]

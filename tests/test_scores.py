@@ -2,7 +2,6 @@ import itertools
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from shopcast.functions.stats import signed_rank_cdf
 from shopcast.operators import compare
