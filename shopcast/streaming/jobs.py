@@ -142,8 +142,9 @@ def status_trend_stream(spark: SparkSession, folder: str, work: str,
 
 # ---------------------------------------------------------------- demand
 
-# Lines may arrive up to 60 days after their invoice date; one day of margin more.
-DEMAND_WATERMARK = "61 days"
+# Lines may arrive up to 60 days after their invoice date, and a copy may be
+# delivered again a day or two after that; the watermark keeps ten days of margin.
+DEMAND_WATERMARK = "70 days"
 
 
 def demand_stream(spark: SparkSession, folder: str, work: str,
@@ -152,7 +153,7 @@ def demand_stream(spark: SparkSession, folder: str, work: str,
 
     Clean-line rules are row filters and run first; repeated lines are dropped by a
     streaming deduplication on the eight business columns whose state lives until
-    the invoice-date watermark (61 days) passes, so a copy delivered days later is
+    the invoice-date watermark (70 days) passes, so a copy delivered days later is
     still recognised; the daily sums are event-time windows under the same watermark.
     """
     lines = (stream_table(spark, folder, "invoice_lines", max_files)
