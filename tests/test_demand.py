@@ -78,3 +78,17 @@ def test_missing_column_is_named(spark, scratch):
     spark.createDataFrame([("1", "A")], "InvoiceNo string, StockCode string").write.parquet(path)
     with pytest.raises(ValueError, match="Description.*Quantity"):
         read_invoice_lines(spark, path)
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_ingest_reads_csv_and_json_folders_exactly(spark, sf001, scratch, fmt):
+    lines = read_invoice_lines(spark, f"{sf001}/invoice_lines.parquet")
+    path = f"{scratch}/lines_{fmt}"
+    if fmt == "csv":
+        from shopcast.sources.sinks import write_csv
+        write_csv(lines, path)
+    else:
+        lines.write.json(path)
+    back = read_invoice_lines(spark, path, fmt=fmt)
+    assert back.schema == lines.schema
+    assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
