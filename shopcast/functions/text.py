@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,10 +61,13 @@ def finite_or_zero(col: Column | str) -> Column:
     return F.when(bad, F.lit(0.0)).otherwise(c)
 
 
-def items_status(col: Column | str) -> Column:
-    """null_text, empty_text, malformed (not a JSON array of objects) or ok."""
+def items_status(col: Column | str, parsed: Column | str | None = None) -> Column:
+    """null_text, empty_text, malformed (not a JSON array of objects) or ok.
+
+    ``parsed`` is the text already parsed with ``from_json`` (see :func:`with_items`);
+    without it the text is parsed here."""
     text = _c(col)
-    parsed = F.from_json(text, ITEMS_TYPE)
+    parsed = F.from_json(text, ITEMS_TYPE) if parsed is None else _c(parsed)
     is_array = strip_blanks(text).startswith("[")
     has_null_item = F.coalesce(F.exists(parsed, lambda x: x.isNull()), F.lit(False))
     return (F.when(text.isNull(), F.lit("null_text"))
@@ -73,13 +76,28 @@ def items_status(col: Column | str) -> Column:
             .otherwise(F.lit("ok")))
 
 
-def parse_items(col: Column | str) -> Column:
+def parse_items(col: Column | str, parsed: Column | str | None = None) -> Column:
     """The items array of a JSON text; an empty array unless the text is a well-formed
     array of objects. Absent keys give null fields; other keys are ignored."""
     text = _c(col)
-    parsed = F.from_json(text, ITEMS_TYPE)
+    parsed = F.from_json(text, ITEMS_TYPE) if parsed is None else _c(parsed)
     empty = F.array().cast(ITEMS_TYPE)
-    return F.when(items_status(text) == "ok", parsed).otherwise(empty)
+    return F.when(items_status(text, parsed) == "ok", parsed).otherwise(empty)
+
+
+ITEMS, ITEMS_STATUS = "_items", "_items_status"
+
+
+def with_items(df: DataFrame, text: str = "items") -> DataFrame:
+    """Add ``_items_status`` and ``_items`` from the JSON text, parsing it once.
+
+    The parse is its own projection; Catalyst does not fold an expensive expression
+    into the several expressions that read it, so each row is parsed a single time.
+    """
+    parsed = df.withColumn("_items_json", F.from_json(F.col(text), ITEMS_TYPE))
+    return (parsed.withColumn(ITEMS_STATUS, items_status(text, "_items_json"))
+            .withColumn(ITEMS, parse_items(text, "_items_json"))
+            .drop("_items_json"))
 
 
 def digits_only(col: Column | str) -> Column:

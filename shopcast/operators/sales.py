@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopcast.functions.text import (EMAIL_PATTERN, digits_only, finite_or_zero, items_status,
-                                     lenient_timestamp, lenient_utc_date, money, parse_items,
-                                     strip_blanks)
+from shopcast.functions.text import (EMAIL_PATTERN, ITEMS, ITEMS_STATUS, digits_only,
+                                     finite_or_zero, lenient_timestamp, lenient_utc_date, money,
+                                     strip_blanks, with_items)
 from shopcast.operators.ordering import positions
 
 # Store order statuses: pending, completed, cancelled.
@@ -25,10 +25,10 @@ UNKNOWN_ITEM_NAME = "Desconocido"
 def lenient_orders(orders: DataFrame) -> DataFrame:
     """Orders with creation time (null when unreadable), total (0 when missing or not
     finite) and item count (0 when the items text is missing or malformed)."""
-    return orders.select(F.col("id").alias("order_id"),
-                         lenient_timestamp("created_at").alias("created_ts"),
-                         finite_or_zero("total_amount").alias("total"),
-                         F.size(parse_items("items")).cast("int").alias("n_items"))
+    return with_items(orders).select(F.col("id").alias("order_id"),
+                                     lenient_timestamp("created_at").alias("created_ts"),
+                                     finite_or_zero("total_amount").alias("total"),
+                                     F.size(ITEMS).cast("int").alias("n_items"))
 
 
 def with_created_date(orders: DataFrame, out: str = "created_date") -> DataFrame:
@@ -75,9 +75,9 @@ def orders_in_range(orders: DataFrame, start: str, end: str) -> DataFrame:
 
 def executive_sheet(orders: DataFrame, start: str, end: str) -> DataFrame:
     """One sheet row per order created in [start, end] with its item count."""
-    return (orders_in_range(orders, start, end)
+    return (with_items(orders_in_range(orders, start, end))
             .select(F.col("id").alias("order_id"), "created_date", "status", "total_amount",
-                    F.size(parse_items("items")).cast("int").alias("n_items")))
+                    F.size(ITEMS).cast("int").alias("n_items")))
 
 
 def executive_summary(sheet: DataFrame) -> DataFrame:
@@ -112,8 +112,8 @@ def ranked_top(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank
 
 def top_items_completed(orders: DataFrame, k: int = 10) -> DataFrame:
     """Units per item name over completed orders; missing names count as unknown."""
-    items = (orders.filter(F.col("status") == COMPLETED)
-             .select(F.explode(parse_items("items")).alias("it"))
+    items = (with_items(orders.filter(F.col("status") == COMPLETED))
+             .select(F.explode(ITEMS).alias("it"))
              .select(F.coalesce(F.col("it.name"), F.lit(UNKNOWN_ITEM_NAME)).alias("name"),
                      F.coalesce(F.col("it.quantity"), F.lit(0)).alias("quantity")))
     units = items.groupBy("name").agg(F.sum("quantity").cast("bigint").alias("units"))
@@ -167,7 +167,7 @@ def lookup_orders(orders: DataFrame, status: str = COMPLETED, start: str | None
 
 def order_line_totals(orders: DataFrame) -> DataFrame:
     """Amount, units and line count of each order from its parsed items."""
-    items = parse_items("items")
+    items = F.col(ITEMS)
     line_amount = F.aggregate(
         items, F.lit(0).cast("decimal(30,6)"),
         lambda acc, it: (acc + F.coalesce(money(it["price"]) * F.coalesce(it["quantity"], F.lit(0)),
@@ -175,7 +175,7 @@ def order_line_totals(orders: DataFrame) -> DataFrame:
     units = F.aggregate(items, F.lit(0).cast("bigint"),
                         lambda acc, it: acc + F.coalesce(it["quantity"], F.lit(0)).cast("bigint"))
     amount = F.round(line_amount, 2)
-    return orders.select(
+    return with_items(orders).select(
         F.col("id").alias("order_id"), amount.cast("double").alias("amount"),
         units.alias("units"), F.size(items).cast("int").alias("n_lines"),
         F.col("total_amount").alias("stored_total"),
@@ -184,8 +184,9 @@ def order_line_totals(orders: DataFrame) -> DataFrame:
 
 
 def order_items(orders: DataFrame) -> DataFrame:
-    return orders.select(F.col("id").alias("order_id"), items_status("items").alias("items_status"),
-                         parse_items("items").alias("items"))
+    return with_items(orders).select(F.col("id").alias("order_id"),
+                                     F.col(ITEMS_STATUS).alias("items_status"),
+                                     F.col(ITEMS).alias("items"))
 
 
 def shorten(col: Column, n: int) -> Column:
@@ -225,8 +226,8 @@ def order_admission(orders: DataFrame, products: DataFrame) -> DataFrame:
     reserved across orders. Accepted orders (empty ones too) get the rounded total
     at the item prices.
     """
-    exploded = orders.select(F.col("id").alias("order_id"),
-                             F.posexplode_outer(parse_items("items")).alias("pos", "it"))
+    exploded = with_items(orders).select(F.col("id").alias("order_id"),
+                                         F.posexplode_outer(ITEMS).alias("pos", "it"))
     by_name = product_by_name(products)
     joined = exploded.join(by_name, exploded["it.name"] == by_name["name"], "left")
     it = F.col("it")
