@@ -1,10 +1,11 @@
 """Numbering rows in a total order without a single-partition window.
 
 ``Window.orderBy(...)`` without ``partitionBy`` moves every row into one task. Here
-rows are range-partitioned on the sort key instead, numbered inside each partition,
-and shifted by the row counts of the earlier partitions (or, per group, of the
-group's rows in earlier partitions). Rows that share the full sort key therefore may
-be split across tasks, so a hot group never lands whole in one task. The numbered
+rows are range-partitioned on the sort key (plus a per-row tiebreaker) instead,
+numbered inside each partition, and shifted by the row counts of the earlier
+partitions (or, per group, of the group's rows in earlier partitions). Rows that
+share the full sort key are split across tasks too, so neither a hot group nor a
+hot value lands whole in one task. The numbered
 partitions are checkpointed first, so a recomputed task after an executor loss
 cannot renumber rows.
 """
@@ -31,8 +32,12 @@ def positions(df: DataFrame, order_by: list[Column | str], out: str = "position"
     fixed order, so give a total order when positions must be reproducible.
     """
     groups = list(partition_by or [])
-    order = [F.col(g) for g in groups] + [_as_col(c) for c in order_by]
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # A per-row tiebreaker as the last key: range partitioning cannot split equal
+    # keys, so without it a value repeated across a third of the rows (or a group of
+    # copies) would land in one partition.
+    order = [F.col(g) for g in groups] + [_as_col(c) for c in order_by] + [F.col("_tie")]
+    ranged = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .repartitionByRange(*order).sortWithinPartitions(*order).drop("_tie"))
     tagged = reliable_checkpoint(ranged
                                  .withColumn("_pid", F.spark_partition_id())
                                  .withColumn("_mid", F.monotonically_increasing_id()))

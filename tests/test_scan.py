@@ -53,3 +53,17 @@ def test_positions_match_row_number(many_pieces):
     whole = positions(df, ["key", "t"], start=0).agg(F.min("position"), F.max("position"),
                                                      F.countDistinct("position")).first()
     assert tuple(whole) == (0, df.count() - 1, df.count())
+
+
+def test_positions_split_a_repeated_value_across_partitions(many_pieces):
+    # A third of the rows share one value; their positions must still be spread.
+    df = many_pieces.range(3000).selectExpr("CASE WHEN id % 3 = 0 THEN 7 ELSE id END AS v")
+    got = positions(df, ["v"], start=0)
+    assert got.agg(F.countDistinct("position")).first()[0] == 3000
+    sevens = got.filter("v = 7").agg(F.min("position"), F.max("position")).first()
+    below, n_sevens = df.filter("v < 7").count(), df.filter("v = 7").count()
+    assert tuple(sevens) == (below, below + n_sevens - 1)
+    ranged = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .repartitionByRange("v", "_tie").filter("v = 7")
+              .select(F.spark_partition_id().alias("p")).distinct().count())
+    assert ranged > 1
