@@ -1,4 +1,8 @@
-"""Streaming jobs run to completion over a table folder (catch-up runs)."""
+"""Streaming jobs run to completion over a table folder (catch-up runs).
+
+``max_files`` caps the files read per micro-batch; with the same ``out`` folder a
+later run continues from the checkpoint and processes only newly arrived files.
+"""
 
 from __future__ import annotations
 
@@ -9,19 +13,25 @@ from shopcast.sources.sinks import output_path
 from shopcast.streaming import jobs
 
 
-def stock_ledger_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stock_ledger_stream(spark: SparkSession, folder: str, out: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
     """Current stock per catalog product from the stream of stock movements."""
-    return jobs.stock_ledger_stream(spark, folder, output_path(spark, out, "stock_ledger_stream"))
+    work = output_path(spark, out, "stock_ledger_stream")
+    return jobs.stock_ledger_stream(spark, folder, work, max_files)
 
 
-def status_trend_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def status_trend_stream(spark: SparkSession, folder: str, out: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
     """Current store-order counts per creation day and status from the order stream."""
-    return jobs.status_trend_stream(spark, folder, output_path(spark, out, "status_trend_stream"))
+    work = output_path(spark, out, "status_trend_stream")
+    return jobs.status_trend_stream(spark, folder, work, max_files)
 
 
-def demand_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def demand_stream(spark: SparkSession, folder: str, out: str | None = None,
+                  max_files: int | None = None) -> DataFrame:
     """Current daily per-product demand from the stream of invoice lines."""
-    return jobs.demand_stream(spark, folder, output_path(spark, out, "demand_stream"))
+    work = output_path(spark, out, "demand_stream")
+    return jobs.demand_stream(spark, folder, work, max_files)
 
 
 # DuckDB statements stating what the jobs return.

@@ -46,3 +46,21 @@ def test_stream_equals_batch_across_restart(spark, data_root, folder, job, table
     assert_same(first, duck(src), sql, key=key)
     # A restart with nothing new changes nothing.
     assert_same(job(spark, data, out=work), duck(src), sql, key=key)
+
+
+@pytest.mark.parametrize("job,table,order,statics,sql,key", [
+    (streams.stock_ledger_stream, "stock_movements", "movement_id", ["store_products"],
+     streams.STOCK_LEDGER_STREAM_SQL, ["product_id"]),
+    (streams.demand_stream, "invoice_lines", "loaded_at", [],
+     streams.DEMAND_STREAM_SQL, ["stock_code", "day"]),
+], ids=["stock_ledger_stream", "demand_stream"])
+def test_stream_over_several_micro_batches(spark, sf001, job, table, order, statics, sql, key,
+                                          scratch):
+    data = f"{scratch}/data"
+    os.makedirs(data)
+    for name in statics:
+        _copy(sf001, data, name)
+    _shard(sf001, data, table, order, 4, 4)
+    got = job(spark, data, out=f"{scratch}/work", max_files=1)
+    assert len(os.listdir(f"{scratch}/work/{job.__name__}/updates")) >= 4
+    assert_same(got, duck(sf001), sql, key=key)
