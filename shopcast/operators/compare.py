@@ -233,14 +233,24 @@ def mean_score_ranking(long: DataFrame) -> DataFrame:
     return ranked.withColumn("is_best", F.col("rank") == 1)
 
 
-def leaderboard(scores: DataFrame) -> DataFrame:
-    """Rank models per segment by mean RMSE, then MAE, then R2 descending; rank 1 wins."""
+# Ranking orders of the leaderboard: metrics compared in turn, "-" for higher-is-better.
+LEADERBOARD_ORDERS = {
+    "rmse_mae_r2": ["rmse", "mae", "-r2"],
+    "rmse_r2_mae_time": ["rmse", "-r2", "mae", "training_time"],
+    "r2_rmse_mae_mape_time": ["-r2", "rmse", "mae", "mape", "training_time"],
+}
+
+
+def leaderboard(scores: DataFrame, order: str = "rmse_mae_r2") -> DataFrame:
+    """Rank models per segment by mean metrics compared in turn (by default RMSE,
+    then MAE, then R2 descending), then by model name; rank 1 is the winner."""
+    metrics = [m.lstrip("-") for m in LEADERBOARD_ORDERS[order]]
     means = scores.groupBy(SEG, MODEL).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.avg("rmse").alias("mean_rmse"),
-        F.avg("mae").alias("mean_mae"), F.avg("r2").alias("mean_r2"))
-    w = Window.partitionBy(SEG).orderBy(F.col("mean_rmse").asc_nulls_last(),
-                                        F.col("mean_mae").asc_nulls_last(),
-                                        F.col("mean_r2").desc_nulls_last(), F.col(MODEL))
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.avg(m).alias(f"mean_{m}") for m in dict.fromkeys(["rmse", "mae", "r2", *metrics])])
+    keys = [F.col(f"mean_{m[1:]}").desc_nulls_last() if m.startswith("-")
+            else F.col(f"mean_{m}").asc_nulls_last() for m in LEADERBOARD_ORDERS[order]]
+    w = Window.partitionBy(SEG).orderBy(*keys, F.col(MODEL))
     ranked = means.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.withColumn("is_winner", F.col("rank") == 1)
 

@@ -148,3 +148,10 @@ def test_significance_matrix_is_symmetric(spark, sf001):
 def test_lag_forecast_comparison_runs(spark, sf001):
     got = scores.lag_forecast_comparison(spark, sf001).collect()
     assert got and all(r["best_model"] in scores.NAIVE_FORECASTS for r in got if r["n_blocks"])
+
+
+def test_leaderboard_orders(spark, folds):
+    default = {r["model"]: r["rank"] for r in compare.leaderboard(folds).collect()}
+    assert default["mlp"] == 1
+    by_r2 = compare.leaderboard(folds, "r2_rmse_mae_mape_time").collect()
+    assert sorted(r["rank"] for r in by_r2) == list(range(1, 7))

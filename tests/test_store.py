@@ -1,7 +1,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from shopcast.functions.text import ITEMS_TYPE
 from shopcast.operators import sales
 from shopcast.plans import store
 from shopcast.sources.tables import SCHEMAS
@@ -73,3 +75,11 @@ def test_lenient_dates_and_offsets(spark):
     assert got["b"]["created_ts"] == dt.datetime(2025, 3, 2, 0, 30)
     assert got["c"]["created_ts"] is None and got["d"]["created_ts"] is None
     assert got["a"]["n_items"] == 0 and got["a"]["total"] == 0.0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_items_survive_a_json_round_trip(spark, data_root, folder):
+    items = store.order_items_json(spark, f"{data_root}/{folder}")
+    back = items.withColumn("again", F.from_json(F.to_json("items"), ITEMS_TYPE))
+    assert back.filter(~F.col("again").eqNullSafe(F.col("items"))).count() == 0
+    assert back.filter(F.size("items") > 0).count() > 0
