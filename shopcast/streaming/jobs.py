@@ -4,8 +4,9 @@ Every job reads new Parquet files of a table as they arrive, keeps its state in
 checkpoint folder, and writes each micro-batch's updated rows to an update log
 through ``foreachBatch``, one folder per batch id. A batch replayed after a failure
 rewrites its own folder, so a restart never counts a row twice; the current table is
-the latest update per key. ``run`` processes what is available and stops, so the
-same job serves scheduled catch-up runs and tests.
+the latest update per key, read from the newest snapshot plus the batches after it.
+``run`` processes what is available and stops, so the same job serves scheduled
+catch-up runs and tests.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopcast.functions.calendar import utc_date
@@ -50,11 +52,45 @@ def run(stream: DataFrame, updates_path: str, checkpoint: str, mode: str = "upda
     query.awaitTermination()
 
 
-def latest(spark: SparkSession, updates_path: str, keys: list[str], order: str) -> DataFrame:
-    """The newest update of each key across all written batches."""
-    rows = spark.read.parquet(updates_path)
+# A new snapshot of the current table is written once this many batch folders have
+# accumulated after the previous one, so reading the current table stays bounded.
+SNAPSHOT_EVERY = 20
+
+
+def _newest(spark: SparkSession, path: str, column: str) -> int | None:
+    """The largest value of a partition column under ``path`` (None if absent)."""
+    try:
+        return spark.read.parquet(path).agg(F.max(column)).first()[0]
+    except AnalysisException:
+        return None
+
+
+def latest(spark: SparkSession, work: str, keys: list[str], order: str) -> DataFrame:
+    """The current table: the newest row per key from the newest snapshot and the
+    batch folders written after it."""
+    updates = spark.read.parquet(f"{work}/updates")
+    upto = _newest(spark, f"{work}/snapshots", "upto")
+    if upto is not None:
+        snapshot = (spark.read.parquet(f"{work}/snapshots").filter(F.col("upto") == upto)
+                    .withColumnRenamed("upto", "batch"))
+        updates = updates.filter(F.col("batch") > upto).unionByName(snapshot)
     w = Window.partitionBy(*keys).orderBy(F.desc("batch"), F.desc(order))
-    return rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+    return updates.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+
+
+def current(spark: SparkSession, work: str, keys: list[str], order: str,
+            every: int | None = None) -> DataFrame:
+    """:func:`latest`, first writing a new snapshot when ``every`` (by default
+    :data:`SNAPSHOT_EVERY`) batches have accumulated since the last one (a new
+    folder; older ones are left in place)."""
+    every = every or SNAPSHOT_EVERY
+    newest_batch = _newest(spark, f"{work}/updates", "batch")
+    snapshot_upto = _newest(spark, f"{work}/snapshots", "upto")
+    if newest_batch is not None and newest_batch - (snapshot_upto if snapshot_upto is not None
+                                                    else -1) >= every:
+        rows = latest(spark, work, keys, order).drop("batch")
+        rows.write.parquet(f"{work}/snapshots/upto={newest_batch}")
+    return latest(spark, work, keys, order)
 
 
 # ---------------------------------------------------------------- stock ledger
@@ -109,8 +145,8 @@ def stock_ledger_stream(spark: SparkSession, folder: str, work: str,
     updates = moves.groupBy("product_id").applyInPandasWithState(
         _apply_movements, STOCK_OUT, STOCK_STATE, "update", GroupStateTimeout.NoTimeout)
     run(updates, f"{work}/updates", f"{work}/checkpoint")
-    current = latest(spark, f"{work}/updates", ["product_id"], "last_movement_id")
-    return (catalog.join(current, "product_id", "left")
+    stock = current(spark, work, ["product_id"], "last_movement_id")
+    return (catalog.join(stock, "product_id", "left")
             .select("product_id", F.coalesce("final_stock", "opening").alias("final_stock"),
                     "last_movement_id"))
 
@@ -136,7 +172,7 @@ def status_trend_stream(spark: SparkSession, folder: str, work: str,
               .agg(F.count(F.lit(1)).alias("n_orders"))
               .select(utc_date(F.col("window.start")).alias("date"), "status", "n_orders"))
     run(counts, f"{work}/updates", f"{work}/checkpoint")
-    return latest(spark, f"{work}/updates", ["date", "status"], "n_orders").select(
+    return current(spark, work, ["date", "status"], "n_orders").select(
         "date", "status", "n_orders")
 
 
@@ -167,5 +203,5 @@ def demand_stream(spark: SparkSession, folder: str, work: str,
              .select("stock_code", utc_date(F.col("window.start")).alias("day"),
                      "quantity", "n_lines", "unit_price"))
     run(daily, f"{work}/updates", f"{work}/checkpoint")
-    return latest(spark, f"{work}/updates", ["stock_code", "day"], "n_lines").select(
+    return current(spark, work, ["stock_code", "day"], "n_lines").select(
         "stock_code", "day", "quantity", "n_lines", "unit_price")

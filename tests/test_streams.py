@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shopcast.plans import store, streams
+from shopcast.streaming import jobs
 from tests.frames import assert_same, duck
 
 
@@ -64,3 +65,16 @@ def test_stream_over_several_micro_batches(spark, sf001, job, table, order, stat
     got = job(spark, data, out=f"{scratch}/work", max_files=1)
     assert len(os.listdir(f"{scratch}/work/{job.__name__}/updates")) >= 4
     assert_same(got, duck(sf001), sql, key=key)
+
+
+def test_snapshots_keep_the_current_table_whole(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 2)
+    data = f"{scratch}/data"
+    os.makedirs(data)
+    _copy(sf001, data, "store_products")
+    work = f"{scratch}/work"
+    for upto in range(1, 6):
+        _shard(sf001, data, "stock_movements", "movement_id", 5, upto)
+        got = streams.stock_ledger_stream(spark, data, out=work, max_files=1)
+    assert len(os.listdir(f"{work}/stock_ledger_stream/snapshots")) >= 2
+    assert_same(got, duck(sf001), streams.STOCK_LEDGER_STREAM_SQL, key=["product_id"])
