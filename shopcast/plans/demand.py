@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from shopcast.operators.cleaning import (clean_lines, dedup_lines, is_complete, is_valid_sale,
                                          quarantine_lines)
-from shopcast.operators.features import WARM_UP_ROWS, demand_features, product_day_demand, \
-    with_history
+from shopcast.operators.features import (WARM_UP_ROWS, demand_features, product_day_demand,
+                                         with_history)
 from shopcast.sources.sinks import output_path, write_and_reload
 from shopcast.sources.tables import ROW_ID, read_invoice_lines, table_path
 
