@@ -27,7 +27,8 @@ def orders_with_product(orders: DataFrame, products: DataFrame, lines: DataFrame
     prod = products_with_line(products, lines).select(
         F.col("product_id"), F.col("name").alias("product_name"), "sku", "line_name")
     return (orders.join(prod, on="product_id", how="left")
-            .select(F.col("id").alias("order_id"), utc_minute_text("created_at").alias("created_minute"),
+            .select(F.col("id").alias("order_id"),
+                    utc_minute_text("created_at").alias("created_minute"),
                     "status", "quantity", "total", "product_name", "sku", "line_name", "note"))
 
 

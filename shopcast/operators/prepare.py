@@ -66,7 +66,8 @@ def apply_dictionaries(df: DataFrame, dictionaries: DataFrame,
 def fit_scaler(df: DataFrame, columns: list[str] = SCALED) -> DataFrame:
     """Mean and population deviation per column; a zero deviation is stored as 1."""
     one = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m_{i}") for i, c in enumerate(columns)],
-                 *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{i}") for i, c in enumerate(columns)])
+                 *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{i}")
+                   for i, c in enumerate(columns)])
     return one.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(f"m_{i}").alias("mean"),
                  F.when(F.col(f"s_{i}") == 0, F.lit(1.0)).otherwise(F.col(f"s_{i}"))
@@ -165,7 +166,8 @@ def md5_fold(key: Column, k: int) -> Column:
 
 
 def day_key(seed: int) -> Column:
-    return F.concat_ws("|", F.col("stock_code"), F.date_format("day", "yyyy-MM-dd"), F.lit(str(seed)))
+    return F.concat_ws("|", F.col("stock_code"), F.date_format("day", "yyyy-MM-dd"),
+                       F.lit(str(seed)))
 
 
 def shuffled_folds(train: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:

@@ -34,7 +34,8 @@ def source_glob(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}*.parquet"
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str,
+                 max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
