@@ -1,6 +1,7 @@
 import pytest
 
 from shopcast.plans import stages
+from shopcast.sources.tables import read_table, seed_catalog
 from tests.frames import assert_same, duck
 
 KEYED = [
@@ -64,3 +65,15 @@ def test_artifact_roundtrip(spark, sf001, scratch):
     rows = {r["artifact"]: r["n_rows"] for r in stages.artifact_roundtrip(spark, sf001, out=scratch).collect()}
     assert rows["feature_order"] == 16 and rows["scaler"] == 9 and rows["model"] >= 2
     assert rows["history"] > 0 and rows["metrics"] == 1
+
+
+def test_seed_catalog_only_fills_an_empty_catalog(spark, sf001, scratch):
+    # A made-up seed file: one product with price, stock and description missing.
+    path = f"{scratch}/seed.json"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('[{"stock_code": "X1", "name": "Taza de prueba", "total_sold_historico": 3}]')
+    catalog = read_table(spark, sf001, "store_products")
+    assert seed_catalog(spark, catalog, path) is catalog
+    seeded = seed_catalog(spark, catalog.limit(0), path).collect()
+    assert [(r["name"], r["price"], r["stock"], r["description"]) for r in seeded] == [
+        ("Taza de prueba", 0.0, 0, "")]
