@@ -1,5 +1,6 @@
 import pytest
 
+from shopcast.operators import cleaning
 from shopcast.plans import stages
 from shopcast.sources.tables import read_table, seed_catalog
 from tests.frames import assert_same, duck
@@ -48,16 +49,15 @@ def test_quality_gate_passes_on_real_features(spark, sf001, scratch):
 
 
 def test_strict_cast_rejects_bad_text(spark):
-    from shopcast.operators.cleaning import strict_cast
     # A made-up line whose quantity text is unreadable.
     bad = spark.createDataFrame([("1", "A", "d", "x7", "2025-01-01 10:00:00", "1.5", "17850.0", "UK")],
                                 ",".join(f"{c} string" for c in
                                          ["InvoiceNo", "StockCode", "Description", "Quantity",
                                           "InvoiceDate", "UnitPrice", "CustomerID", "Country"]))
     with pytest.raises(Exception):
-        strict_cast(bad).collect()
+        cleaning.strict_cast(bad).collect()
     good = bad.withColumn("Quantity", bad["Quantity"].substr(2, 1))
-    row = strict_cast(good).first()
+    row = cleaning.strict_cast(good).first()
     assert (row["Quantity"], row["CustomerID"]) == (7, 17850)
 
 
