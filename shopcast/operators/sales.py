@@ -112,8 +112,10 @@ def ranked_top(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank
 
 def top_items_completed(orders: DataFrame, k: int = 10) -> DataFrame:
     """Units per item name over completed orders; missing names count as unknown."""
+    # explode_outer plus a null filter: an inner explode would make Catalyst push a
+    # non-empty-array filter below the parse and parse every row a second time.
     items = (with_items(orders.filter(F.col("status") == COMPLETED))
-             .select(F.explode(ITEMS).alias("it"))
+             .select(F.explode_outer(ITEMS).alias("it")).filter(F.col("it").isNotNull())
              .select(F.coalesce(F.col("it.name"), F.lit(UNKNOWN_ITEM_NAME)).alias("name"),
                      F.coalesce(F.col("it.quantity"), F.lit(0)).alias("quantity")))
     units = items.groupBy("name").agg(F.sum("quantity").cast("bigint").alias("units"))

@@ -1,4 +1,5 @@
 from shopcast.operators.features import demand_features
+from shopcast.plans import store
 from shopcast.plans.demand import load_clean_lines
 
 
@@ -29,3 +30,10 @@ def test_feature_build_shuffles_three_times(spark, sf001, capsys):
     plan = plan.split("\n\n")[0]
     assert plan.count("Exchange (") == 3
     assert plan.count("Sort (") == 1
+
+
+def test_order_items_are_parsed_once_per_row(spark, sf001):
+    for job in [store.order_line_totals, store.lenient_cast, store.order_items_json,
+                store.top_items_completed]:
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("from_json") == 1, job.__name__
