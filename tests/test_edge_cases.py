@@ -80,3 +80,33 @@ def test_correlation_of_constant_column_is_null(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "a double, b double")
     got = {(r["col_a"], r["col_b"]): r["r"] for r in profile.correlation_matrix(df, ["a", "b"]).collect()}
     assert got[("a", "a")] == 1.0 and got[("a", "b")] is None and got[("b", "b")] is None
+
+
+def test_weekly_country_demand_first_and_gap_weeks(spark):
+    import datetime as dt
+
+    from shopcast.plans.reports import weekly_country_demand
+
+    def ts(day, hour=12):
+        return dt.datetime(2024, 1, day, hour, tzinfo=dt.timezone.utc)
+
+    # Made-up lines: weeks start on Monday 1, 8, 15 and 22 January 2024.
+    rows = [("FR", ts(1), 2, 1.5), ("FR", ts(7, 23), 3, 2.0),   # week of the 1st
+            ("FR", ts(9), 10, 1.0),                               # week of the 8th
+            ("FR", ts(23), 4, 0.5),                               # week of the 22nd (gap)
+            ("DE", ts(15), 5, 1.0)]                               # only week
+    clean = spark.createDataFrame(
+        rows, "Country string, InvoiceDate timestamp, Quantity bigint, UnitPrice double")
+    got = {(r["country"], r["week_start"].day): r
+           for r in weekly_country_demand(clean).collect()}
+    assert set(got) == {("FR", 1), ("FR", 8), ("FR", 22), ("DE", 15)}
+    first = got[("FR", 1)]
+    assert (first["units"], first["revenue"], first["n_lines"]) == (5, 9.0, 2)
+    assert first["prev_units"] is None and first["units_change_pct"] is None
+    second = got[("FR", 8)]
+    assert (second["prev_units"], second["units_change"], second["revenue_change"]) == (5, 5, 1.0)
+    assert second["units_change_pct"] == pytest.approx(100.0)
+    gap = got[("FR", 22)]
+    assert (gap["prev_units"], gap["prev_revenue"], gap["units_change"]) == (0, 0.0, 4)
+    assert gap["units_change_pct"] is None
+    assert got[("DE", 15)]["prev_units"] is None
