@@ -254,3 +254,38 @@ def order_admission(orders: DataFrame, products: DataFrame) -> DataFrame:
         failed.cast("int").alias("failed_item"),
         F.when(accepted, F.round(F.coalesce(F.col("amount"), F.lit(0)), 2).cast("double"))
         .alias("total"))
+
+
+def stock_cover(products: DataFrame, current: DataFrame, orders: DataFrame,
+                window_days: int = 30) -> DataFrame:
+    """Days of stock left per product at its recent daily sales rate.
+
+    ``current`` holds (product_id, current_stock) for products whose stock changed;
+    the others keep their catalog stock. The rate is the positive item units of
+    completed orders created in the ``window_days`` days that end on the newest
+    completed order's creation date, divided by ``window_days``; items are matched to
+    products by exact name. Cover is stock over rate, and null without recent sales.
+    Units are summed per item name before the join to the catalog, so a name that
+    carries most of the items still reaches the join as one row.
+    """
+    completed = orders.filter(F.col("status") == COMPLETED)
+    end = completed.select(F.max(lenient_utc_date("created_at"))).first()[0]
+    window_end = F.lit(end).cast("date")
+    window_start = F.date_sub(window_end, window_days - 1)
+    items = (with_items(completed.select("items", lenient_utc_date("created_at").alias("day")))
+             .filter(F.col("day").between(window_start, window_end))
+             .select(F.explode_outer(ITEMS).alias("it")).filter(F.col("it").isNotNull()))
+    by_item = (items.filter(F.col("it.quantity") > 0)
+               .groupBy(F.col("it.name").alias("name"))
+               .agg(F.sum("it.quantity").cast("bigint").alias("units")))
+    sold = by_item.join(product_by_name(products).select("name", "product_id"), "name")
+    stock = F.coalesce(F.col("current_stock"), F.col("stock")).cast("bigint")
+    units = F.coalesce(F.col("units"), F.lit(0)).cast("bigint")
+    rate = units / F.lit(float(window_days))
+    return (products.select(F.col("id").alias("product_id"), "name", "stock")
+            .join(current, "product_id", "left")
+            .join(sold.select("product_id", "units"), "product_id", "left")
+            .select("product_id", "name", stock.alias("stock"), units.alias("units_recent"),
+                    rate.alias("daily_rate"),
+                    F.when(units > 0, stock / rate).alias("cover_days"),
+                    window_start.alias("window_start"), window_end.alias("window_end")))

@@ -13,7 +13,8 @@ from tests.frames import assert_same, close, duck, norm
 @pytest.mark.parametrize("job,sql,key", [
     (ledgers.order_transitions, ledgers.ORDER_TRANSITIONS_SQL, ["order_id"]),
     (ledgers.stock_ledger, ledgers.STOCK_LEDGER_SQL, ["movement_id"]),
-], ids=["order_transitions", "stock_ledger"])
+    (ledgers.stock_cover_days, ledgers.STOCK_COVER_DAYS_SQL, ["product_id"]),
+], ids=["order_transitions", "stock_ledger", "stock_cover_days"])
 def test_ledger_matches_sql(spark, data_root, folder, job, sql, key):
     path = f"{data_root}/{folder}"
     assert_same(job(spark, path), duck(path), sql, key=key)
@@ -185,3 +186,36 @@ def test_order_fulfilment_equals_replay(spark, data_root, folder, scratch):
     got = {r["product_id"]: (r["final_stock"], r["n_applied"])
            for r in ledgers.order_fulfilment(spark, path, out=scratch).collect()}
     assert got == {p: (stock[p], applied[p]) for p in stock}
+
+
+def test_stock_cover_window_name_match_and_current_stock(spark):
+    from shopcast.operators import sales
+
+    # Made-up catalog: "Mug" twice (the earliest created wins), "Lamp" never sold.
+    products = spark.createDataFrame([
+        ("p1", "Mug", 40, "2024-01-01T00:00:00Z"), ("p2", "Mug", 5, "2024-02-01T00:00:00Z"),
+        ("p3", "Lamp", 7, "2024-01-01T00:00:00Z"), ("p4", "Pen", 9, "2024-01-01T00:00:00Z")],
+        "id string, name string, stock int, created_at string")
+    current = spark.createDataFrame([("p1", 30)], "product_id string, current_stock bigint")
+
+    def items(*pairs):
+        return json.dumps([{"name": n, "quantity": q, "price": 1.0} for n, q in pairs])
+
+    # Made-up orders: the newest completed one (10 March) ends a 10-day window.
+    orders = spark.createDataFrame([
+        ("o1", "Completado", items(("Mug", 4), ("Pen", 3)), "2024-03-10T09:00:00Z"),
+        ("o2", "Completado", items(("Mug", 2), ("Mug", -1)), "2024-03-01T23:59:59Z"),
+        ("o3", "Completado", items(("Mug", 100)), "2024-02-29T12:00:00Z"),   # before
+        ("o4", "Pendiente", items(("Pen", 50)), "2024-03-09T12:00:00Z"),      # not done
+        ("o5", "Completado", "not json", "2024-03-05T12:00:00Z"),
+        ("o6", "Completado", items(("Pen", 1)), "yesterday")],                 # no date
+        "id string, status string, items string, created_at string")
+    got = {r["product_id"]: r for r in sales.stock_cover(products, current, orders, 10).collect()}
+    assert {k: (r["stock"], r["units_recent"]) for k, r in got.items()} == {
+        "p1": (30, 6), "p2": (5, 0), "p3": (7, 0), "p4": (9, 3)}
+    assert got["p1"]["daily_rate"] == pytest.approx(0.6)
+    assert got["p1"]["cover_days"] == pytest.approx(50.0)
+    assert got["p4"]["cover_days"] == pytest.approx(30.0)
+    assert got["p3"]["cover_days"] is None and got["p2"]["cover_days"] is None
+    assert got["p1"]["window_start"] == dt.date(2024, 3, 1)
+    assert got["p1"]["window_end"] == dt.date(2024, 3, 10)
