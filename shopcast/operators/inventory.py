@@ -53,6 +53,27 @@ def stock_by_line(products: DataFrame, lines: DataFrame) -> DataFrame:
     return per_line.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
+def line_order_summary(orders: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
+    """Ordered products, orders, units and order revenue per product line, all statuses.
+
+    Orders are summed per product first, so the join to the catalog holds one row per
+    ordered product however many orders it has. Orders of unknown products, and of
+    products whose line is missing or unknown, form the row with a null line.
+    """
+    per_product = orders.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.sum("quantity").alias("units"),
+        F.sum("total").alias("revenue"))
+    lined = products_with_line(products, lines).select(
+        "product_id", F.when(F.col("line_name").isNotNull(), F.col("line_id")).alias("line_id"),
+        "line_name")
+    return (per_product.join(lined, "product_id", "left")
+            .groupBy("line_id", "line_name")
+            .agg(F.count("product_id").alias("n_products"),
+                 F.sum("n_orders").alias("n_orders"),
+                 F.sum("units").cast("decimal(38,2)").alias("units"),
+                 F.sum("revenue").cast("decimal(38,2)").alias("revenue")))
+
+
 def daily_units_filled(orders: DataFrame) -> DataFrame:
     """Units and order count per UTC day, zero-filled from the first to the last day."""
     daily = (orders.groupBy(utc_date("created_at").alias("date"))

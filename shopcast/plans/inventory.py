@@ -39,6 +39,13 @@ def stock_by_line(spark: SparkSession, folder: str) -> DataFrame:
                              _t(spark, folder, "inventory_lines"))
 
 
+def line_order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and revenue of inventory orders per product line."""
+    return inv.line_order_summary(_t(spark, folder, "inventory_orders"),
+                                  _t(spark, folder, "inventory_products"),
+                                  _t(spark, folder, "inventory_lines"))
+
+
 def daily_units_filled(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered units per day, zero-filled between the first and last order day."""
     return inv.daily_units_filled(_t(spark, folder, "inventory_orders"))
@@ -149,6 +156,18 @@ SELECT line_name, total_stock, n_products,
   CAST(row_number() OVER (ORDER BY total_stock DESC, line_name) AS INTEGER) AS rank
 FROM s"""
 
+LINE_ORDER_SUMMARY_SQL = """
+WITH pl AS (
+  SELECT p.id AS product_id, CASE WHEN l.name IS NOT NULL THEN p.line_id END AS line_id,
+         l.name AS line_name
+  FROM inventory_products p LEFT JOIN inventory_lines l ON l.id = p.line_id
+)
+SELECT pl.line_id, pl.line_name, count(DISTINCT o.product_id) AS n_products,
+  count(*) AS n_orders, CAST(sum(o.quantity) AS DECIMAL(38,2)) AS units,
+  CAST(sum(o.total) AS DECIMAL(38,2)) AS revenue
+FROM inventory_orders o LEFT JOIN pl ON pl.product_id = o.product_id
+GROUP BY pl.line_id, pl.line_name"""
+
 DAILY_UNITS_FILLED_SQL = """
 WITH d AS (
   SELECT CAST(timezone('UTC', created_at) AS DATE) AS date, sum(quantity) AS units, count(*) AS n
