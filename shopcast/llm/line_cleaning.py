@@ -16,11 +16,15 @@ NOT_SYMBOLS = r"[^#*$%&|<>]+"
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WORDS = 5
+# Each match takes one word and captures the span that starts there.
+SPAN = r"(?=((?:[^ ]++ ){%d}[^ ]++))[^ ]++ ?" % (REPEAT_WORDS - 1)
 # A line fails from these shares and counts on.
 SYMBOL_SHARE = 0.1
 SEPARATORS = 3
 SHOUTS = 3
 FRAGMENT_WORDS = 3
+# Longer lines are prose, whatever phrases they contain.
+NOTICE_CHARS = 120
 # A document fails when its failing lines hold more than this share of its characters.
 MAX_LOST_SHARE = 0.5
 # Phrases of notices and page furniture, in lower case.
@@ -40,42 +44,43 @@ def base_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     value = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(value, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
-    last = F.size("_words") - REPEAT_WORDS
-    spans = F.when(last < 1, F.array().cast("array<bigint>")).otherwise(F.transform(
-        F.sequence(F.lit(0), last),
-        lambda i: F.xxhash64(*[F.get("_words", i + j) for j in range(REPEAT_WORDS)])))
-    placed = F.array_sort(F.transform("_spans", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    spans = F.regexp_extract_all("_joined", F.lit(SPAN), F.lit(1))
+    placed = F.sort_array(F.transform(spans, lambda span, i: F.struct(F.xxhash64(span).alias("h"), i.alias("i"))))
     repeated = F.filter("_placed", lambda x, i: F.get("_placed", i - 1)["h"].eqNullSafe(x["h"])
                         | F.get("_placed", i + 1)["h"].eqNullSafe(x["h"]))
     covered = F.transform("_repeated", lambda at, i: F.least(
         F.lit(REPEAT_WORDS), F.coalesce(F.get("_repeated", i + 1) - at, F.lit(REPEAT_WORDS))))
+    solid = F.replace("_joined", F.lit(" "), F.lit(""))
     return (docs
-            .withColumn("_words", F.filter(F.split(value, WORD_GAP), lambda w: w != ""))
-            .withColumn("_lines", lines)
-            .withColumn("_spans", spans)
-            # Most texts repeat no span; only the others are searched for the places.
-            .withColumn("_placed", F.when(F.size(F.array_distinct("_spans")) < F.size("_spans"), placed))
-            .withColumn("_repeated", F.array_sort(F.transform(repeated, lambda x: x["i"])))
             .withColumns({
-                "n_words": F.size("_words").cast("long"),
-                "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+                "_joined": F.array_join(F.array_remove(F.split(value, WORD_GAP), ""), " "),
                 "n_symbols": F.length(F.regexp_replace(value, NOT_SYMBOLS, "")).cast("long"),
-                "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-                "n_repeat_words": F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b),
-                                             F.lit(0)).cast("long")})
-            .drop("_words", "_lines", "_spans", "_placed", "_repeated"))
+                "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long")})
+            .withColumns({
+                "word_chars": F.length(solid).cast("long"),
+                "n_words": F.when(F.col("_joined") == "", 0).otherwise(
+                    F.length("_joined") - F.length(solid) + 1).cast("long"),
+                "_distinct": F.size(F.array_distinct(spans))})
+            # Most texts repeat no span; only the others are searched for the places.
+            .withColumn("_placed", F.when(
+                F.col("_distinct") < F.col("n_words") - REPEAT_WORDS + 1, placed))
+            .drop("_joined", "_distinct")
+            .withColumn("_repeated", F.sort_array(F.transform(repeated, lambda x: x["i"])))
+            .withColumn("n_repeat_words", F.coalesce(
+                F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long"))
+            .drop("_placed", "_repeated"))
 
 
 def line_fails(line: Column) -> Column:
     """Whether a line is symbols, navigation, shouting, a fragment or boilerplate."""
     symbols = F.length(F.regexp_replace(line, NOT_SYMBOLS, ""))
-    fragment = ~line.rlike(r"[.!?:;,\"')\]»”…][ \t-\r]*$") & ~line.rlike(
-        r"([^ \t-\r]+[ \t-\r]+){%d}[^ \t-\r]" % (FRAGMENT_WORDS - 1))
+    closed = line.rlike(r"[.!?:;,\"')\]»”…][ \t-\r]*$")
+    enough_words = line.rlike(r"([^ \t-\r]+[ \t-\r]+){%d}[^ \t-\r]" % (FRAGMENT_WORDS - 1))
+    notice = F.lower(line).rlike("|".join(BOILERPLATE))
     return ((symbols >= SYMBOL_SHARE * F.length(line))
             | (F.regexp_count(line, F.lit(r"[|»›]")) >= SEPARATORS)
-            | (F.regexp_count(line, F.lit("!!")) >= SHOUTS)
-            | fragment
-            | F.lower(line).rlike("|".join(BOILERPLATE)))
+            | (line.contains("!!") & (F.regexp_count(line, F.lit("!!")) >= SHOUTS))
+            | ((F.length(line) <= NOTICE_CHARS) & ((~closed & ~enough_words) | notice)))
 
 
 def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -83,22 +88,20 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Adds the base measures, ``base_failed`` (fewer than ``MIN_WORDS`` words, or more than
     ``MAX_REPEATED_PERCENT`` percent of them in repeated spans), ``clean_text`` (the lines that
-    pass, joined by line breaks), ``lost_chars`` and ``kept``; columns of these names are
+    pass), ``lost_chars`` (characters of the lines that fail) and ``kept``; columns of these names are
     replaced. Empty lines neither fail nor count as lost. A null text is empty and fails.
     Equal rows get equal results.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     blank = r"^[ \t-\r]*$"
     judged = base_measures(docs, text).withColumn("clean_text", F.array_join(F.filter(
-        F.split(value, "\n"), lambda line: line.rlike(blank) | ~line_fails(line)), "\n"))
-    # What is lost is counted without white space, so dropped line breaks are no loss.
-    clean_chars = F.length(F.array_join(F.split("clean_text", WORD_GAP), ""))
+        F.split(value, "\n"), lambda line: ~line_fails(line) | line.rlike(blank)), "\n"))
     return (judged
-            .withColumn("lost_chars", (F.col("word_chars") - clean_chars).cast("long"))
+            .withColumn("lost_chars", (F.length(value) - F.length("clean_text")).cast("long"))
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed")
-                        & (F.col("lost_chars") <= MAX_LOST_SHARE * F.col("word_chars"))))
+                        & (F.col("lost_chars") <= MAX_LOST_SHARE * F.length(value))))
 
 
 def judged_corpus(spark: SparkSession, folder: str) -> DataFrame:
