@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from shopcast.session import work_path
 
 RANGE_BYTES = 1 << 18
-FAN_OUT = 16
-LEVELS = 4
+FAN_OUT = 64
+LEVELS = 2
 
 
 def record_hashes(records: DataFrame, archive: str = "archive", offset: str = "offset",
