@@ -1,8 +1,7 @@
 """Distribution tails for statistical tests, evaluated on aggregated rows.
 
 Spark has no chi-square, Student t or signed-rank distribution functions. These are
-small numeric helpers (series and continued fractions from the standard special
-function identities) applied through Arrow-batched pandas UDFs to one row per test,
+small numeric helpers (finite sums) applied through Arrow-batched pandas UDFs to one row per test,
 after all ranking and summing has been done by Spark.
 """
 
@@ -20,104 +19,43 @@ from pyspark.sql import types as T
 # need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EPS = 1e-15
-_TINY = 1e-300
-
-
-def _gamma_series(a: float, x: float) -> float:
-    """Regularized lower incomplete gamma P(a, x) by its power series (x < a + 1)."""
-    term = total = 1.0 / a
-    ap = a
-    for _ in range(10_000):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_fraction(a: float, x: float) -> float:
-    """Regularized upper incomplete gamma Q(a, x) by a continued fraction (x >= a + 1)."""
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
 
 def chi2_sf(x: float, dof: float) -> float:
-    """Upper tail P(X >= x) of a chi-square with ``dof`` degrees of freedom."""
+    """Upper tail P(X >= x) of a chi-square with a whole number of degrees of freedom.
+
+    The tail is a finite sum: of Poisson terms for an even number, and of a normal tail
+    with terms half a step apart for an odd one.
+    """
     if x is None or dof is None or math.isnan(x) or dof <= 0:
         return float("nan")
     if x <= 0:
         return 1.0
-    a, h = dof / 2.0, x / 2.0
-    if h < a + 1.0:
-        return max(0.0, 1.0 - _gamma_series(a, h))
-    return _gamma_fraction(a, h)
+    half, odd = x / 2.0, int(dof) % 2
+    tail = math.erfc(math.sqrt(half)) if odd else 0.0
+    powers = [j + 0.5 * odd for j in range(int(dof) // 2)]
+    return tail + math.fsum(math.exp(p * math.log(half) - half - math.lgamma(p + 1.0)) for p in powers)
 
 
 def normal_cdf(z: float) -> float:
     return 0.5 * math.erfc(-z / math.sqrt(2.0))
 
 
-def _beta_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def incomplete_beta(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta I_x(a, b)."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                     + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_fraction(a, b, x) / a
-    return 1.0 - front * _beta_fraction(b, a, 1.0 - x) / b
-
-
 def t_cdf(t: float, dof: float) -> float:
-    tail = 0.5 * incomplete_beta(dof / 2.0, 0.5, dof / (dof + t * t))
-    return 1.0 - tail if t >= 0 else tail
+    """Distribution function of Student's t for a whole number of degrees of freedom.
+
+    With t = sqrt(dof) tan(angle) the density becomes a power of the cosine, whose integral
+    follows from the integral two powers below.
+    """
+    n = int(dof)
+    angle = math.atan(t / math.sqrt(n))
+    sine, cosine = math.sin(angle), math.cos(angle)
+    power = (n - 1) % 2
+    area = sine if power else angle
+    while power < n - 1:
+        power += 2
+        area = (sine * cosine ** (power - 1) + (power - 1) * area) / power
+    scale = math.exp(math.lgamma((n + 1) / 2.0) - math.lgamma(n / 2.0)) / math.sqrt(math.pi)
+    return 0.5 + scale * area
 
 
 def t_quantile(p: float, dof: float) -> float:

@@ -14,12 +14,14 @@ ISO_TIMESTAMP_PATTERN = (r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})"
                          r"(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?$")
 
 # E-mail shape accepted at checkout: local part, @, domain, dot, 2+ letter suffix.
-EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}$"
+EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
 
 ITEM_TYPE = T.StructType([T.StructField("name", T.StringType()),
                           T.StructField("quantity", T.IntegerType()),
                           T.StructField("price", T.DoubleType())])
 ITEMS_TYPE = T.ArrayType(ITEM_TYPE)
+# As written, quantities may have decimals.
+_WRITTEN_ITEMS = "v array<struct<name string, quantity double, price double>>"
 
 
 def _c(col: Column | str) -> Column:
@@ -61,13 +63,27 @@ def finite_or_zero(col: Column | str) -> Column:
     return F.when(bad, F.lit(0.0)).otherwise(c)
 
 
+def items_json(col: Column | str) -> Column:
+    """The JSON array in a text, or null if anything else stands there.
+
+    The text is parsed as a field of an object, so whatever follows the array is an error. A
+    quantity that is no whole number is null.
+    """
+    wrapped = F.concat(F.lit('{"v":'), _c(col), F.lit("}"))
+    written = F.from_json(wrapped, _WRITTEN_ITEMS, {"allowSingleQuotes": "false"})["v"]
+    return F.transform(written, lambda x: F.when(x.isNotNull(), F.struct(
+        x["name"].alias("name"),
+        F.when(x["quantity"] == F.rint(x["quantity"]), x["quantity"].try_cast("int")).alias("quantity"),
+        x["price"].alias("price"))))
+
+
 def items_status(col: Column | str, parsed: Column | str | None = None) -> Column:
     """null_text, empty_text, malformed (not a JSON array of objects) or ok.
 
-    ``parsed`` is the text already parsed with ``from_json`` (see :func:`with_items`);
+    ``parsed`` is the text already parsed (see :func:`with_items`);
     without it the text is parsed here."""
     text = _c(col)
-    parsed = F.from_json(text, ITEMS_TYPE) if parsed is None else _c(parsed)
+    parsed = items_json(text) if parsed is None else _c(parsed)
     is_array = strip_blanks(text).startswith("[")
     has_null_item = F.coalesce(F.exists(parsed, lambda x: x.isNull()), F.lit(False))
     return (F.when(text.isNull(), F.lit("null_text"))
@@ -80,7 +96,7 @@ def parse_items(col: Column | str, parsed: Column | str | None = None) -> Column
     """The items array of a JSON text; an empty array unless the text is a well-formed
     array of objects. Absent keys give null fields; other keys are ignored."""
     text = _c(col)
-    parsed = F.from_json(text, ITEMS_TYPE) if parsed is None else _c(parsed)
+    parsed = items_json(text) if parsed is None else _c(parsed)
     empty = F.array().cast(ITEMS_TYPE)
     return F.when(items_status(text, parsed) == "ok", parsed).otherwise(empty)
 
@@ -94,7 +110,7 @@ def with_items(df: DataFrame, text: str = "items") -> DataFrame:
     The parse is its own projection; Catalyst does not fold an expensive expression
     into the several expressions that read it, so each row is parsed a single time.
     """
-    parsed = df.withColumn("_items_json", F.from_json(F.col(text), ITEMS_TYPE))
+    parsed = df.withColumn("_items_json", items_json(text))
     return (parsed.withColumn(ITEMS_STATUS, items_status(text, "_items_json"))
             .withColumn(ITEMS, parse_items(text, "_items_json"))
             .drop("_items_json"))
@@ -105,5 +121,13 @@ def digits_only(col: Column | str) -> Column:
 
 
 def money(col: Column | str) -> Column:
-    """A double amount as an exact decimal, so sums and rounding agree everywhere."""
-    return _c(col).cast("decimal(20,6)")
+    """A double amount as an exact decimal, so sums and rounding agree everywhere.
+
+    Amounts of 1e21 and more, which no price reaches, are null.
+    """
+    return _c(col).try_cast("decimal(27,6)")
+
+
+def mean_price(col: str) -> Column:
+    """The mean of a double column, from an exact sum, so partitioning never changes it."""
+    return F.sum(money(col)).cast("double") / F.count(money(col))

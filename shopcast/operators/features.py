@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopcast.functions.calendar import calendar_columns, utc_date
+from shopcast.functions.text import mean_price
 
 LAGS = [1, 7, 14, 30]
 # (output column, function, frame length in previous rows)
@@ -34,7 +35,7 @@ def product_day_demand(clean: DataFrame) -> DataFrame:
             .groupBy(F.col("StockCode").alias("stock_code"),
                      utc_date("InvoiceDate").alias("day"))
             .agg(F.sum("Quantity").alias("quantity"),
-                 F.avg("UnitPrice").alias("unit_price"),
+                 mean_price("UnitPrice").alias("unit_price"),
                  F.mode("Country", deterministic=True).alias("country"),
                  F.count(F.lit(1)).alias("n_lines")))
 

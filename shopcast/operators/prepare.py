@@ -102,14 +102,14 @@ def chronological_split(df: DataFrame, train_share: float = TRAIN_SHARE,
 
 def quality_gate(df: DataFrame, features: list[str] = FEATURE_ORDER) -> list[tuple[str, bool]]:
     """Checks before training: every feature present in the fixed order and numeric;
-    none NaN, infinite or constant. One aggregation over the table."""
+    none null, NaN, infinite or constant. One aggregation over the table."""
     present = [c for c in df.columns if c in features]
     checks = [("feature order", present == features)]
     numeric = all(isinstance(df.schema[c].dataType, T.NumericType) for c in present)
     checks.append(("numeric features", numeric))
     if not numeric or present != features:
         return checks
-    row = df.agg(*[F.count_if(F.isnan(F.col(c).cast("double"))
+    row = df.agg(*[F.count_if(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))
                               | (F.abs(F.col(c).cast("double")) == float("inf"))).alias(f"b_{i}")
                    for i, c in enumerate(features)],
                  *[(F.min(c) == F.max(c)).alias(f"k_{i}") for i, c in enumerate(features)]).first()

@@ -90,7 +90,7 @@ def parse_request_day(requests: DataFrame) -> DataFrame:
     """``target_day``: the request's date, or the UTC date of ``requested_at`` when it
     is null; ``bad_date`` when the text is not a valid YYYY-MM-DD date."""
     text = F.col("target_date")
-    shaped = text.rlike(r"^\d{4}-\d{2}-\d{2}$")
+    shaped = text.rlike(r"^\d{4}-\d{2}-\d{2}\z")
     parsed = F.try_make_timestamp(F.substring(text, 1, 4).cast("int"),
                                   F.substring(text, 6, 2).cast("int"),
                                   F.substring(text, 9, 2).cast("int"), F.lit(0), F.lit(0),

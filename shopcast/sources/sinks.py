@@ -33,8 +33,11 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     return reloaded.select(*schema.fieldNames())
 
 
-# Text is kept exactly: no trimming of leading or trailing blanks on either side.
-CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false",
+# Text and times are kept exactly: blanks at either end, line breaks, quotes, the difference
+# between null and empty, and microseconds.
+CSV_OPTIONS = {"nullValue": "\\N", "emptyValue": "", "escape": "\"", "multiLine": "true",
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+               "header": "true", "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}
 
 

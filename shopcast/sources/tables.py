@@ -105,19 +105,24 @@ def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet",
     """
     if fmt == "csv":
         options = {"header": "true", **options}
-    present = set(_header_columns(spark, path, fmt, options))
+    header = _header_columns(spark, path, fmt, options)
+    present = set(header)
     missing = [c for c in INVOICE_BUSINESS_COLUMNS if c not in present]
     if missing:
         raise ValueError(f"invoice lines at {path} lack required columns: {', '.join(missing)}")
     schema = SCHEMAS["invoice_lines"]
     if "loaded_at" not in present:
         schema = T.StructType([f for f in schema.fields if f.name != "loaded_at"])
-    df = spark.read.format(fmt).options(**options).schema(schema).load(path)
+    names, read_schema = schema.fieldNames(), schema
+    if fmt == "csv":
+        # CSV values are assigned by position, so the schema follows the file's header.
+        read_schema = T.StructType([schema[c] if c in names else T.StructField(c, _S) for c in header])
+    df = spark.read.format(fmt).options(**options).schema(read_schema).load(path).select(*names)
     extra = []
     if with_row_id:
         extra = [F.col("_metadata.file_path").alias(ROW_ID[0]),
                  F.col("_metadata.row_index").alias(ROW_ID[1])]
-    return df.select(*df.columns, *extra) if extra else df
+    return df.select(*names, *extra) if extra else df
 
 
 CATALOG_SEED_SCHEMA = _schema(

@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopcast.functions.calendar import utc_date
-from shopcast.functions.text import lenient_timestamp
+from shopcast.functions.text import lenient_timestamp, mean_price
 from shopcast.operators.cleaning import is_complete, is_valid_sale
 from shopcast.operators.sales import KNOWN_STATUSES
 from shopcast.sources.tables import INVOICE_BUSINESS_COLUMNS, SCHEMAS, read_table
@@ -200,7 +200,7 @@ def demand_stream(spark: SparkSession, folder: str, work: str,
     daily = (lines.groupBy(F.col("StockCode").alias("stock_code"),
                            F.window("InvoiceDate", "1 day"))
              .agg(F.sum("Quantity").alias("quantity"), F.count(F.lit(1)).alias("n_lines"),
-                  F.avg("UnitPrice").alias("unit_price"))
+                  mean_price("UnitPrice").alias("unit_price"))
              .select("stock_code", utc_date(F.col("window.start")).alias("day"),
                      "quantity", "n_lines", "unit_price"))
     run(daily, f"{work}/updates", f"{work}/checkpoint")
