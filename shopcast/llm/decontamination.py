@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from shopcast.llm.words import PUNCTUATION, hashed_words, ngrams
 
@@ -112,6 +113,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", tex
     """
     id_kind = docs.schema[id].dataType.simpleString()
     item_kind = benchmark.schema[item].dataType.simpleString()
+    item_type = to_arrow_type(benchmark.schema[item].dataType)
     schema = f"id {id_kind}, item {item_kind}, doc_start long, item_start long, n_words long, n_substituted long"
     source = docs.select(F.col(id).alias("id"), F.lower(text).alias("text"))
     found = docs.sparkSession.createDataFrame([], schema)
@@ -126,7 +128,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", tex
                     row, hit, *rest = zip(*rows)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("id").take(pa.array(row)),
-                         pa.array([index.ids[i] for i in hit])] + [pa.array(x, pa.int64()) for x in rest],
+                         pa.array([index.ids[i] for i in hit], item_type)] + [pa.array(x, pa.int64()) for x in rest],
                         names=["id", "item", "doc_start", "item_start", "n_words", "n_substituted"])
 
         found = found.union(source.mapInArrow(search, schema))
