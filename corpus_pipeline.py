@@ -17,8 +17,14 @@ from shopcast.session import work_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop rejected documents, and the failing lines of the others."""
-    kept = clean_lines(docs).where("kept")
+    """Drop rejected documents, and the failing lines of the others.
+
+    The verdicts are written before they are filtered by: the optimizer would otherwise copy
+    their long expressions into the filter many times over.
+    """
+    path = work_path(spark, "judged-documents")
+    clean_lines(docs).write.parquet(path)
+    kept = spark.read.parquet(path).where("kept")
     return kept.withColumns({"text": F.col("clean_text"),
                              "n_chars": F.length("clean_text").cast("long")}).select(docs.columns)
 
