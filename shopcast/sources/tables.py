@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopcast.functions.calendar import utc_iso_text
+from shopcast.sources.sinks import CSV_OPTIONS
 
 _S, _L, _I, _D, _TS, _B = (T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(),
                            T.TimestampType(), T.BooleanType())
@@ -104,7 +105,8 @@ def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet",
     task retries.
     """
     if fmt == "csv":
-        options = {"header": "true", **options}
+        # Times may come in any layout that Spark reads by itself.
+        options = {k: v for k, v in CSV_OPTIONS.items() if k != "timestampFormat"} | options
     header = _header_columns(spark, path, fmt, options)
     present = set(header)
     missing = [c for c in INVOICE_BUSINESS_COLUMNS if c not in present]

@@ -92,3 +92,12 @@ def test_ingest_reads_csv_and_json_folders_exactly(spark, sf001, scratch, fmt):
     back = read_invoice_lines(spark, path, fmt=fmt)
     assert back.schema == lines.schema
     assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
+
+
+def test_csv_columns_are_read_by_name(spark, sf001, scratch):
+    lines = read_invoice_lines(spark, f"{sf001}/invoice_lines.parquet").limit(500).cache()
+    from shopcast.sources.sinks import write_csv
+    shuffled = lines.select(*reversed(lines.columns)).selectExpr("'x' AS note", "*")
+    back = read_invoice_lines(spark, write_csv(shuffled, f"{scratch}/shuffled"), fmt="csv")
+    assert back.columns == lines.columns
+    assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
