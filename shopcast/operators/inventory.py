@@ -7,13 +7,18 @@ Catalyst (with adaptive execution) picks broadcast or sort-merge from runtime si
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopcast.functions.calendar import utc_date, utc_minute_text
 from shopcast.operators.sales import ranked_top
 
 
+def exact_mean(column: str) -> Column:
+    """Mean of a decimal column as a double, from its exact sum; null without values."""
+    return F.try_divide(F.sum(column).cast("double"), F.count(column))
+
+
 def products_with_line(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Each product with the name of its line; null when the line id is null or unknown."""
     named = lines.select(F.col("id").alias("line_id"), F.col("name").alias("line_name"))
@@ -93,8 +98,8 @@ def order_kpis(orders: DataFrame) -> DataFrame:
     return orders.agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(24,2)").alias("revenue"),
-        F.avg("total").cast("double").alias("mean_value"),
-        F.avg("quantity").cast("double").alias("mean_quantity"),
+        exact_mean("total").alias("mean_value"),
+        exact_mean("quantity").alias("mean_quantity"),
         F.mode("status", deterministic=True).alias("modal_status"))
 
 
@@ -154,16 +159,14 @@ def order_intake(orders: DataFrame, products: DataFrame) -> DataFrame:
         "product_id", "quantity", "created_at")
 
 
-def stock_after_orders(products: DataFrame, intake: DataFrame) -> DataFrame:
-    """Final stock of each product after deducting every accepted order on creation.
+def stock_after_orders(products: DataFrame, orders: DataFrame) -> DataFrame:
+    """Final stock of each product after deducting every order of a positive quantity.
 
-    Accepted orders have a positive quantity, so the floor at zero can only be hit
-    on the way down and stays there: the final stock is ``max(0, stock - units)``
-    when any order applied, which is an aggregation per product (map-side combined,
-    so a product with a large share of the orders costs no single task) instead of
-    a running window.
+    Stock only falls, so once it reaches the floor at zero it stays there: the final
+    stock is ``max(0, stock - units)`` when any order applied. Units are summed per
+    product before the join to the catalog, which also leaves out unknown products.
     """
-    per_product = (intake.filter(F.col("accepted")).groupBy("product_id")
+    per_product = (orders.filter(F.col("quantity") > 0).groupBy("product_id")
                    .agg(F.sum("quantity").alias("_units"), F.count(F.lit(1)).alias("n_orders")))
     joined = products.join(per_product, products["id"] == per_product["product_id"], "left")
     n = F.coalesce(F.col("n_orders"), F.lit(0)).cast("bigint")
@@ -173,3 +176,22 @@ def stock_after_orders(products: DataFrame, intake: DataFrame) -> DataFrame:
                          final.cast("decimal(12,2)").alias("final_stock"),
                          n.alias("n_orders"),
                          (final < F.col("min_stock")).alias("below_minimum"))
+
+
+def reorder_suggestions(products: DataFrame, orders: DataFrame, days: int = 30) -> DataFrame:
+    """Units to order per product so that stock covers its minimum plus recent orders.
+
+    Recent are the ``days`` UTC dates that end at the newest order, whatever its product.
+    Orders of zero or fewer units do not count.
+    """
+    created = utc_date("created_at")
+    newest = orders.agg(F.max(created).alias("_newest"))
+    # The newest date is a single row.
+    recent = (orders.crossJoin(F.broadcast(newest))
+              .filter((created > F.date_sub("_newest", days)) & (F.col("quantity") > 0))
+              .groupBy("product_id").agg(F.sum("quantity").alias("_units")))
+    units = F.coalesce("_units", F.lit(0)).cast("decimal(22,2)")
+    short = F.col("min_stock") + units - F.col("stock")
+    return (products.withColumnRenamed("id", "product_id").join(recent, "product_id", "left")
+            .select("product_id", "name", "sku", "stock", "min_stock", units.alias("recent_units"),
+                    F.greatest(short, F.lit(0)).cast("decimal(24,2)").alias("units_to_order")))

@@ -119,6 +119,17 @@ def quality_gate(df: DataFrame, features: list[str] = FEATURE_ORDER) -> list[tup
     return checks
 
 
+def sequence_gate(samples: DataFrame) -> list[tuple[str, bool]]:
+    """Checks of sequence samples before training: there are some, and no input or label
+    is null, NaN or infinite."""
+    def broken(x: Column) -> Column:
+        return x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
+
+    bad = F.exists("inputs", lambda row: F.exists(row, broken)) | broken(F.col("label"))
+    n, n_bad = samples.agg(F.count(F.lit(1)), F.count_if(bad)).first()
+    return [("sequences present", n > 0), ("finite sequences", n_bad == 0)]
+
+
 def require(checks: list[tuple[str, bool]]) -> None:
     failed = [name for name, ok in checks if not ok]
     if failed:
@@ -179,22 +190,14 @@ def seeded_sample(samples: DataFrame, limit: int, seeds: dict[str, int]) -> Data
     ``stock_code|day|seed``; splits without a seed are kept whole. Positions are
     0-based in (stock_code, day) order within the kept rows of each split.
 
-    The per-split top-``limit`` is a window limit, which Spark applies map-side
-    before the shuffle, so no task receives more than ``limit`` rows per input
-    partition and split.
+    Each seeded split is an ordered limit, so every input partition passes on at most
+    ``limit`` rows.
     """
-    seed = F.lit(None).cast("int")
-    for split, s in seeds.items():
-        seed = F.when(F.col("split") == split, F.lit(s)).otherwise(seed)
-    keyed = samples.withColumn("_seed", seed)
-    digest = F.md5(F.concat_ws("|", F.col("stock_code"), F.date_format("day", "yyyy-MM-dd"),
-                               F.col("_seed").cast("string")))
-    sampled = keyed.filter(F.col("_seed").isNotNull()).withColumn("_d", digest)
-    w = Window.partitionBy("split").orderBy("_d", "stock_code", "day")
-    kept = (sampled.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= limit)
-            .drop("_r", "_d"))
-    whole = keyed.filter(F.col("_seed").isNull())
-    chosen = kept.unionByName(whole).drop("_seed")
+    chosen = samples.filter(~F.col("split").isin(list(seeds)))
+    for split, seed in seeds.items():
+        chosen = chosen.unionByName(
+            samples.filter(F.col("split") == split)
+            .orderBy(F.md5(day_key(seed)), "stock_code", "day").limit(limit))
     return positions(chosen, ["stock_code", "day"], partition_by=["split"], start=0)
 
 

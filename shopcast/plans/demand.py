@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcast.operators.cleaning import (clean_lines, dedup_lines, is_complete, is_valid_sale,
-                                         quarantine_lines)
-from shopcast.operators.features import (WARM_UP_ROWS, demand_features, product_day_demand,
-                                         with_history)
+from shopcast.functions.calendar import utc_date
+from shopcast.operators.cleaning import clean_lines, is_complete, is_valid_sale, quarantine_lines
+from shopcast.operators.features import WARM_UP_ROWS, demand_features, product_day_demand
 from shopcast.sources.sinks import output_path, write_and_reload
-from shopcast.sources.tables import ROW_ID, read_invoice_lines, table_path
+from shopcast.sources.tables import INVOICE_BUSINESS_COLUMNS, ROW_ID, read_invoice_lines, table_path
 
 
 def load_lines(spark: SparkSession, folder: str, with_row_id: bool = False) -> DataFrame:
@@ -63,22 +62,22 @@ def invoice_line_quarantine(spark: SparkSession, folder: str, out: str | None =
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rows in, removed and out at each cleaning step of the demand feature build.
 
-    All counts come from one job: five one-row aggregates cross-joined (each side is
-    a single row) and unpivoted into the five steps.
+    One scan: lines are counted per distinct line, those per product and day, those per
+    product. A product with ``d`` days of clean lines keeps ``d - WARM_UP_ROWS`` of them.
     """
-    raw = load_lines(spark, folder)
-    deduped = dedup_lines(raw)
     complete = is_complete()
-    counts_raw = raw.agg(F.count(F.lit(1)).alias("raw"))
-    counts_clean = deduped.agg(
-        F.count(F.lit(1)).alias("dedup"),
+    lines = load_lines(spark, folder).groupBy(*INVOICE_BUSINESS_COLUMNS).agg(
+        F.count(F.lit(1)).alias("copies"))
+    days = lines.groupBy("StockCode", utc_date("InvoiceDate").alias("day")).agg(
+        F.sum("copies").alias("raw"), F.count(F.lit(1)).alias("dedup"),
         F.count_if(complete).alias("missing"),
         F.count_if(complete & is_valid_sale()).alias("invalid"))
-    daily = product_day_demand(clean_lines(raw))
-    counts_daily = daily.agg(F.count(F.lit(1)).alias("aggregate"))
-    counts_hist = (with_history(daily).filter(F.col("_row") > WARM_UP_ROWS)
-                   .agg(F.count(F.lit(1)).alias("history")))
-    row = counts_raw.crossJoin(counts_clean).crossJoin(counts_daily).crossJoin(counts_hist)
+    counted = ["raw", "dedup", "missing", "invalid"]
+    products = days.groupBy("StockCode").agg(
+        *[F.sum(c).alias(c) for c in counted], F.count_if(F.col("invalid") > 0).alias("aggregate"))
+    kept = F.greatest(F.col("aggregate") - WARM_UP_ROWS, F.lit(0))
+    row = products.withColumn("history", kept).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counted + ["aggregate", "history"]])
     steps = ["dedup", "missing", "invalid", "aggregate", "history"]
     previous = ["raw"] + steps[:-1]
     stacked = F.inline(F.array(*[

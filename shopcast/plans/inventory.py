@@ -63,10 +63,10 @@ def catalog_profile(spark: SparkSession, folder: str) -> DataFrame:
     medians = med.groupBy().pivot("column_name", ["price", "stock"]).agg(F.first("q_0"))
     value = (F.col("stock") * F.col("price"))
     stats = products.agg(
-        F.avg("price").cast("double").alias("price_mean"),
+        inv.exact_mean("price").alias("price_mean"),
         F.min("price").cast("double").alias("price_min"),
         F.max("price").cast("double").alias("price_max"),
-        F.avg("stock").cast("double").alias("stock_mean"),
+        inv.exact_mean("stock").alias("stock_mean"),
         F.min("stock").cast("double").alias("stock_min"),
         F.max("stock").cast("double").alias("stock_max"),
         F.min(F.struct((-value).alias("neg"), F.col("id"))).alias("top"))
@@ -124,9 +124,14 @@ def inventory_order_intake(spark: SparkSession, folder: str) -> DataFrame:
 
 def inventory_stock_after_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Stock of each product after every accepted order is deducted on creation."""
-    products = _t(spark, folder, "inventory_products")
-    intake = inv.order_intake(_t(spark, folder, "inventory_orders"), products)
-    return inv.stock_after_orders(products, intake)
+    return inv.stock_after_orders(_t(spark, folder, "inventory_products"),
+                                  _t(spark, folder, "inventory_orders"))
+
+
+def reorder_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchasing list: units to order per inventory product."""
+    return inv.reorder_suggestions(_t(spark, folder, "inventory_products"),
+                                   _t(spark, folder, "inventory_orders"))
 
 
 # DuckDB statements stating what the jobs return.
@@ -263,3 +268,16 @@ SELECT p.id AS product_id, CAST(w.stock AS DECIMAL(12,2)) AS final_stock,
 FROM inventory_products p
 JOIN (SELECT product_id, arg_max(stock, k) AS stock, max(k) AS k FROM walk GROUP BY product_id) w
   ON w.product_id = p.id"""
+
+
+REORDER_SUGGESTIONS_SQL = """
+WITH d AS (
+  SELECT *, CAST(timezone('UTC', created_at) AS DATE) AS day FROM inventory_orders
+), r AS (
+  SELECT product_id, sum(quantity) AS units FROM d
+  WHERE quantity > 0 AND day > (SELECT max(day) FROM d) - 30 GROUP BY product_id
+)
+SELECT p.id AS product_id, p.name, p.sku, p.stock, p.min_stock,
+  CAST(coalesce(r.units, 0) AS DECIMAL(22,2)) AS recent_units,
+  CAST(greatest(0, p.min_stock + coalesce(r.units, 0) - p.stock) AS DECIMAL(24,2)) AS units_to_order
+FROM inventory_products p LEFT JOIN r ON r.product_id = p.id"""

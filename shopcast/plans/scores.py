@@ -45,7 +45,7 @@ def statistical_validation(spark: SparkSession, folder: str, out: str | None = N
     """Friedman test with Nemenyi critical difference per segment; also writes the
     average ranks, the Nemenyi pairs, the Wilcoxon pairs and the confidence intervals."""
     long = _rmse(spark, folder)
-    ranked = compare.used_blocks(long)
+    ranked = write_and_reload(compare.used_blocks(long), output_path(spark, out, "ranked_blocks"))
     tests = write_and_reload(compare.friedman(long, ranked),
                              output_path(spark, out, "friedman"))
     ranks = write_and_reload(compare.average_ranks(ranked), output_path(spark, out, "average_ranks"))

@@ -96,7 +96,7 @@ def chronological_split(spark: SparkSession, folder: str, out: str | None = None
 def quality_gate(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The pre-training checks of the training set and whether each passed."""
     rows = build_training_set(spark, folder, out)["rows"]
-    checks = prepare.quality_gate(rows.select(*prepare.FEATURE_ORDER))
+    checks = prepare.quality_gate(rows)
     return spark.createDataFrame(checks, "check string, passed boolean")
 
 

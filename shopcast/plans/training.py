@@ -35,11 +35,12 @@ def build_training_set(spark: SparkSession, folder: str, out: str | None = None)
     features = demand_feature_build(spark, folder, out=f"{base}/features")
     dictionaries = write_and_reload(prepare.fit_dictionaries(features), f"{base}/dictionaries")
     scaler = write_and_reload(prepare.fit_scaler(features), f"{base}/scaler")
-    encoded = prepare.apply_scaler(prepare.apply_dictionaries(features, dictionaries), scaler)
-    split = prepare.chronological_split(encoded)
-    prepare.require(prepare.quality_gate(split.select(*prepare.FEATURE_ORDER)))
-    split.write.partitionBy("split").parquet(f"{base}/splits")
+    split = prepare.chronological_split(features)
+    encoded = prepare.apply_scaler(prepare.apply_dictionaries(split, dictionaries), scaler)
+    others = [c for c in encoded.columns if c not in prepare.FEATURE_ORDER]
+    encoded.select(*others, *prepare.FEATURE_ORDER).write.partitionBy("split").parquet(f"{base}/splits")
     rows = load_training_set(spark, f"{base}/splits")
+    prepare.require(prepare.quality_gate(rows))
     return {"path": base, "rows": rows, "dictionaries": dictionaries, "scaler": scaler,
             "features": features}
 
@@ -71,14 +72,14 @@ def shuffled_folds(spark: SparkSession, folder: str, out: str | None = None) ->
 def seeded_sample(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """At most 1024 sequence samples of train (seed 42) and val (seed 43); test whole."""
     samples = sequence_set_build(spark, folder, out)
-    return prepare.seeded_sample(samples, SAMPLE_LIMIT, SAMPLE_SEEDS).select(
+    keys = samples.select("split", "stock_code", "day")
+    return prepare.seeded_sample(keys, SAMPLE_LIMIT, SAMPLE_SEEDS).select(
         "split", "stock_code", "day", "position")
 
 
 def forecastable_products(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Sorted codes of the products with a published history, with their count."""
-    rows = build_training_set(spark, folder, out)["rows"]
-    codes = rows.select("stock_code").distinct()
+    codes = demand_feature_build(spark, folder, out).select("stock_code").distinct()
     numbered = positions(codes, ["stock_code"])
     n = codes.agg(F.count(F.lit(1)).alias("n_products"))
     # n is a single row.
