@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcast.functions.calendar import utc_date
+from shopcast.operators import baskets
 from shopcast.operators.cleaning import clean_lines, is_complete, is_valid_sale, quarantine_lines
 from shopcast.operators.features import WARM_UP_ROWS, demand_features, product_day_demand
 from shopcast.sources.sinks import output_path, write_and_reload
@@ -91,6 +92,11 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
                     "rows_out"))
 
 
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Five companions of each product for recommendations in the store."""
+    return baskets.bought_together(load_clean_lines(spark, folder))
+
+
 # DuckDB statements over the same tables (registered as views under their names)
 # stating what each job returns.
 
@@ -196,3 +202,19 @@ UNION ALL SELECT 2, 'missing', dedup, dedup - missing, missing FROM c
 UNION ALL SELECT 3, 'invalid', missing, missing - invalid, invalid FROM c
 UNION ALL SELECT 4, 'aggregate', invalid, NULL, aggregate FROM c
 UNION ALL SELECT 5, 'history', aggregate, aggregate - history, history FROM c"""
+
+BOUGHT_TOGETHER_SQL = "WITH " + CLEAN_LINES_CTE + """,
+b AS (SELECT DISTINCT InvoiceNo, StockCode FROM clean),
+held AS (SELECT StockCode, count(*) AS n FROM b GROUP BY StockCode),
+p AS (
+  SELECT x.StockCode AS stock_code, y.StockCode AS companion, count(*) AS n_together
+  FROM b x JOIN b y ON x.InvoiceNo = y.InvoiceNo AND x.StockCode <> y.StockCode GROUP BY 1, 2
+),
+r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY stock_code ORDER BY n_together DESC, companion)
+                 AS INTEGER) AS rank FROM p
+)
+SELECT r.stock_code, r.rank, r.companion, r.n_together, h.n AS n_baskets, r.n_together / h.n AS share,
+  r.n_together / h.n / (c.n / (SELECT count(DISTINCT InvoiceNo) FROM b)) AS lift
+FROM r JOIN held h ON h.StockCode = r.stock_code JOIN held c ON c.StockCode = r.companion
+WHERE r.rank <= 5"""
