@@ -2,8 +2,8 @@
 
 A mask names the word positions of a short span that are hashed; the positions it skips
 may differ. Training and benchmark spans whose hashes join are a hit. Around each hit the
-two texts are compared word by word, and the best-matching stretch counts as an overlap
-if it is long enough and has few substitutions.
+two texts are compared word by word, and the longest stretch with few enough substitutions
+counts as an overlap if it is long enough.
 
 The benchmark is read in blocks of bounded size. Each block is one pass over the
 documents without a shuffle, so a passage that is leaked into many documents costs no
@@ -13,6 +13,7 @@ more than any other text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,8 @@ class SeedIndex:
 
     def __init__(self, ids: list, texts: list[str], masks: tuple[str, ...] = MASKS,
                  min_words: int = MIN_WORDS, max_substituted: float = MAX_SUBSTITUTED):
-        self.ids, self.min_words, self.max_substituted = ids, min_words, max_substituted
+        self.ids, self.min_words = ids, min_words
+        self.share = Fraction(str(max_substituted))
         self.places = [[i for i, bit in enumerate(mask) if bit == "1"] for mask in masks]
         parts = list(hashed_words(pa.array(texts, pa.string()), PUNCTUATION))
         self.hashes = np.concatenate([p.hashes for p in parts])
@@ -65,26 +67,38 @@ class SeedIndex:
             row = np.searchsorted(words.first, at, side="right") - 1
             item = np.searchsorted(self.first, hit, side="right") - 1
             for r, i, shift in np.unique(np.stack([row, item, at - hit]), axis=1).T:
-                found = self._best(words.hashes, words.first[r], words.first[r + 1], i, shift)
-                if found:
-                    start, n, bad = found
+                for start, n, bad in self._stretches(words.hashes, words.first[r], words.first[r + 1], i, shift):
                     yield (words.row + int(r), int(i), int(start - words.first[r]),
                            int(start - shift - self.first[i]), int(n), int(bad))
 
-    def _best(self, hashes: np.ndarray, begin: int, end: int, item: int, shift: int):
-        """The best-matching stretch of an item laid over a text at ``shift``."""
+    def _stretches(self, hashes: np.ndarray, begin: int, end: int, item: int,
+                   shift: int) -> Iterator[tuple[int, int, int]]:
+        """``(start, words, substituted)`` of an item laid over a text at ``shift``.
+
+        The longest stretch within the limit comes first, then those in what it leaves on
+        either side.
+        """
         begin = max(begin, self.first[item] + shift)
         end = min(end, self.first[item + 1] + shift)
         if end - begin < self.min_words:
-            return None
-        same = hashes[begin:end] == self.hashes[begin - shift:end - shift]
-        # A substitution costs what keeps its share in the stretch under the limit.
-        score = np.append(0.0, np.cumsum(np.where(same, self.max_substituted, self.max_substituted - 1)))
-        stop = int(np.argmax(score - np.minimum.accumulate(score)))
-        start = int(np.argmin(score[:stop + 1]))
-        if stop - start < self.min_words:
-            return None
-        return begin + start, stop - start, int((~same[start:stop]).sum())
+            return
+        bad = np.append(0, np.cumsum(hashes[begin:end] != self.hashes[begin - shift:end - shift]))
+        # A stretch is within the limit when this balance is no lower at its end than at its start.
+        balance = self.share.numerator * np.arange(len(bad)) - self.share.denominator * bad
+        left = [(0, len(bad) - 1)]
+        while left:
+            low, high = left.pop()
+            if high - low < self.min_words:
+                continue
+            part = balance[low:high + 1]
+            starts = np.searchsorted(-np.minimum.accumulate(part), -part)
+            lengths = np.arange(len(part)) - starts
+            longest = np.flatnonzero(lengths == lengths.max())
+            stop = low + int(longest[np.argmax((part - part[starts])[longest])])
+            start = stop - int(lengths.max())
+            if stop - start >= self.min_words:
+                yield begin + start, stop - start, int(bad[stop] - bad[start])
+                left += [(low, start), (stop, high)]
 
 
 def benchmark_blocks(benchmark: DataFrame, id: str, text: str) -> Iterator[tuple[list, list[str]]]:

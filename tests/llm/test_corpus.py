@@ -78,6 +78,30 @@ def test_leaks_tolerate_substitutions(spark, docs):
     assert drop_contaminated(both, bench.limit(0)).count() == both.count()
 
 
+def test_leaks_with_changes_near_the_ends(spark):
+    """Every longest stretch by brute force, for one and for several changed words."""
+    rng = random.Random(8)
+    items = {n: [f"i{n}x{k}" for k in range(n)] for n in (13, 15, 28, 60)}
+    changes = [(n, {k}) for n in (13, 15) for k in range(n)] + [(28, {12, 13, 14, 15}), (60, set(range(20, 40)))]
+    changes += [(28, {k for k in range(28) if rng.random() < 0.12}) for _ in range(20)]
+    rows, expected = [], set()
+    for i, (n, changed) in enumerate(changes):
+        rows.append((i, " ".join("other" if k in changed else w for k, w in enumerate(items[n]))))
+        spans = [(0, n)]
+        while spans:
+            low, high = spans.pop()
+            fit = [(b - a, -len(changed & set(range(a, b))), -a) for a in range(low, high) for b in range(a + 13, high + 1)
+                   if 5 * len(changed & set(range(a, b))) <= b - a]
+            if fit:
+                size, bad, start = max(fit)
+                expected.add((i, n, -start, -start, size, -bad))
+                spans += [(low, -start), (size - start, high)]
+    bench = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id int, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in find_overlaps(docs, bench).collect()} == expected
+    assert drop_contaminated(docs, bench).count() == len(rows) - len({r[0] for r in expected})
+
+
 def test_pieces_give_the_tokens_back(docs, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = pack(docs).collect()
