@@ -27,6 +27,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 HIDDEN = frozenset("head script style template title".split())
+# What can stand in a head; anything else ends a head that is still open.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # An element that opens ends open elements of these kinds, up to a boundary.
 CLOSES = {"li": ("li", ("ul", "ol", "menu")), "dt": ("dt dd", ("dl",)), "dd": ("dt dd", ("dl",)),
           "tr": ("tr td th", ("table",)), "td": ("td th", ("tr", "table")), "th": ("td th", ("tr", "table")),
@@ -47,6 +49,8 @@ class Tree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in INLINE:
             self.links += tag == "a"
             if tag == "br":
@@ -73,6 +77,11 @@ class Tree(HTMLParser):
             self.hidden += tag in HIDDEN
         self.blocks.append((self.open[-1], []))
 
+    def _end_head(self) -> None:
+        """End the head if it is the innermost open element; its end tag may be left out."""
+        if self.hidden and self.tags[self.open[-1]] == "head":
+            self._cut(len(self.open) - 1)
+
     def _end_open(self, kinds: str, boundary: tuple) -> None:
         """End the innermost open element of some kinds, unless a boundary lies between."""
         for at in range(len(self.open) - 1, 0, -1):
@@ -99,6 +108,8 @@ class Tree(HTMLParser):
                     return
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self._end_head()
         if self.hidden:
             return
         node = self.open[-1]

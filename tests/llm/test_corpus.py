@@ -16,7 +16,7 @@ from shopcast.llm.license_scan import scan
 from shopcast.llm.line_cleaning import clean_lines
 from shopcast.llm.near_duplicates import join_similar
 from shopcast.llm.packing import pack
-from shopcast.llm.page_text import extract_text
+from shopcast.llm.page_text import Tree, extract_text
 from shopcast.llm.repeated_text import remove_repeats
 from shopcast.llm.token_lengths import context_totals, length_histogram
 
@@ -158,6 +158,18 @@ def test_audit_finds_damage(spark):
     records = [("w", i * 90_000, f"record {i}") for i in range(40)]
     damaged = [r for r in records if r[1] != 270_000] + [("w", 5, "new")]
     damaged[8] = (*damaged[8][:2], None)
+def test_page_text_without_head_end(spark):
+    """The end tag of a head may be left out, before a body, an element or plain text."""
+    text = "This is the text of the page, and it has more than twelve words in one paragraph."
+    head = "<html><head><meta charset='utf-8'><title>Name <b>of</b> it</title>\n<style>p {}</style>"
+    pages = [f"{head}<body><article><p>{text}</article></body></html>", f"{head}<article><p>{text}</article>",
+             f"{head}</head><body><article><p>{text}</article></body></html>"]
+    found = extract_text(spark.createDataFrame(list(enumerate(pages)), "page_id int, html string")).collect()
+    assert [r.text for r in found] == [text] * 3
+    shown = Tree(f"{head}{text}")
+    assert "".join(part for _, parts in shown.blocks for part in parts).strip() == text
+
+
     frames = [spark.createDataFrame(x, "archive string, offset long, payload string") for x in (records, damaged)]
     found = sorted((r.offset, r.problem) for r in audit(*frames).collect())
     assert found == [(5, "extra"), (270_000, "missing"), (damaged[8][1], "changed")]
