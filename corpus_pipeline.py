@@ -30,9 +30,17 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    chosen = join_similar(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(chosen, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near duplicates, the one with the smallest id.
+
+    Ids may repeat or be missing, so rows are told apart by a number of their own. It is
+    written, as it would change if it were computed again.
+    """
+    path = work_path(spark, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    first = (join_similar(rows, id="_row").join(rows.select("_row", "doc_id"), "_row").groupBy("class_id")
+             .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")).alias("first")))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

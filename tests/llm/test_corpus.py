@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shopcast.llm.decontamination import drop_contaminated, find_overlaps
+import corpus_pipeline
 from shopcast.llm.fixity import audit
 from shopcast.llm.language_id import predict, train
 from shopcast.llm.license_scan import scan
@@ -180,3 +181,30 @@ def test_empty_tables(spark, docs):
     empty = docs.limit(0)
     for job in (remove_repeats, join_similar, pack, clean_lines):
         assert job(empty).count() == 0
+def test_stages_keep_one_of_repeated_rows(spark, scratch):
+    """Repeated rows leave one copy with its whole text; rows without an id stay."""
+    rng = random.Random(6)
+    words = "the of and to that with have be river stone garden letter window morning paper street".split()
+
+    def prose(n):
+        lines = [" ".join(rng.choices(words, k=12)).capitalize() + f" near {rng.randrange(10**6)}." for _ in range(n)]
+        return "\n".join(lines)
+
+    a, b, c, d = (prose(12) for _ in range(4))
+    rows = [(5, a), (5, a), (5, a), (None, b), (None, c), (None, c), (9, d), (7, d), (None, d)]
+    docs = spark.createDataFrame([(i, t, "en", "made up", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, "no such passage")], "item_id long, text string").write.parquet(
+        f"{scratch}/benchmark.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    for i, (name, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, scratch).write.parquet(f"{scratch}/{i}")
+        docs = spark.read.parquet(f"{scratch}/{i}")
+        if name != "quality rules":
+            left = sorted(((r.doc_id, r.text) for r in docs.collect()), key=str)
+            assert left == sorted([(5, a), (None, b), (None, c), (7, d)], key=str), name
+    packed = corpus_pipeline.packing(spark, docs, scratch)
+    assert packed.where("start = 0").count() == 4
+
+
