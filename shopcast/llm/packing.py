@@ -47,7 +47,7 @@ def pack(docs: DataFrame, id: str = "doc_id", text: str = "text", limit: int = L
     kind = docs.schema[id].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary.value)
+        encoder = Encoder(*vocabulary.value)
         for batch in batches:
             for row, lengths, ids in encoder.encode(batch.column("text")):
                 ids = np.insert(ids, np.cumsum(lengths), END_TOKEN).astype("<u4")

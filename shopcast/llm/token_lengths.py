@@ -20,7 +20,7 @@ def length_histogram(docs: DataFrame, text: str = "text", tokenizer_dir: str | N
     vocabulary = shared_vocabulary(docs.sparkSession, tokenizer_dir)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary.value)
+        encoder = Encoder(*vocabulary.value)
         for batch in batches:
             for _, lengths, _ in encoder.encode(batch.column(0)):
                 yield pa.RecordBatch.from_arrays([pa.array(lengths)], names=["n_tokens"])
