@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopcast.llm.decontamination import drop_contaminated
 from shopcast.llm.line_cleaning import clean_lines
 from shopcast.llm.near_duplicates import join_similar
-from shopcast.llm.packing import pack
+from shopcast.llm.packing import pack, write_buckets
 from shopcast.llm.repeated_text import remove_repeats
 from shopcast.session import work_path
 
@@ -55,8 +55,8 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut the documents into token sequences."""
-    return pack(docs)
+    """Cut the documents into token sequences, written in one partition per length."""
+    return write_buckets(pack(docs), work_path(spark, "sequences"))
 
 
 STAGES = [
@@ -69,10 +69,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``."""
+    """Apply all stages to the documents of ``folder``; the last one writes its result itself."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for name, stage in STAGES:
+    *stages, (_, last) = STAGES
+    for name, stage in stages:
         path = work_path(spark, name.replace(" ", "-"))
         stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+    return last(spark, docs, folder)

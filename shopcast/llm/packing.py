@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcast.llm.tokens import Encoder, shared_vocabulary
+from shopcast.session import work_path
 
 LIMIT = 1024
 END_TOKEN = 0
@@ -69,13 +70,17 @@ def pack(docs: DataFrame, id: str = "doc_id", text: str = "text", limit: int = L
             .withColumnRenamed("id", id))
 
 
-def write_buckets(pieces: DataFrame, path: str) -> None:
-    """Write packed pieces to a new folder, one partition per sequence length."""
+def write_buckets(pieces: DataFrame, path: str) -> DataFrame:
+    """Write packed pieces to a new folder, one partition per sequence length, and read them.
+
+    Batches of one length come from ``where("length = ...")``, which reads that partition only.
+    """
     pieces.write.partitionBy("length").parquet(path)
+    return pieces.sparkSession.read.schema(pieces.schema).parquet(path).select(pieces.columns)
 
 
 def packed_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of the packed documents, its token ids given as a checksum."""
-    pieces = pack(spark.read.parquet(f"{folder}/documents.parquet"))
+    pieces = write_buckets(pack(spark.read.parquet(f"{folder}/documents.parquet")), work_path(spark, "sequences"))
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")

@@ -7,10 +7,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopcast.llm.decontamination import drop_contaminated, find_overlaps
 import corpus_pipeline
+from shopcast.llm.decontamination import drop_contaminated, find_overlaps
 from shopcast.llm.fixity import audit
 from shopcast.llm.language_id import predict, train
 from shopcast.llm.license_scan import scan
@@ -118,6 +119,16 @@ def test_pieces_give_the_tokens_back(docs, texts):
         assert r.docs_longer == sum(n > r.n_tokens for n in lengths)
 
 
+def test_sequences_are_kept_by_length(spark, docs):
+    packed = corpus_pipeline.packing(spark, docs, "")
+    files = {(r.length, r.file) for r in packed.select("length", F.input_file_name().alias("file")).distinct().collect()}
+    assert len({length for length, _ in files}) > 5
+    assert all(f"/length={length}/" in file for length, file in files)
+    plain = pack(docs)
+    assert packed.dtypes == plain.dtypes and packed.exceptAll(plain).union(plain.exceptAll(packed)).count() == 0
+    assert corpus_pipeline.packing(spark, docs.limit(0), "").count() == 0
+
+
 def test_line_rules(spark):
     good = "The first line of this text is a plain sentence. It has enough words.\nSo does the second one, too."
     rows = [(1, good), (2, good + "\nHome | News | About | Contact"), (3, "BUY!! NOW!! HERE!! " * 4), (4, None),
@@ -147,18 +158,6 @@ def test_page_text(spark):
     assert {r.page_id: r.text for r in found} == {1: "A & B First part Second", 2: "", 3: ""}
 
 
-def test_licences(spark):
-    files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "plain text"), ("y.py", None),
-             ("a/b/z.py", "code\n# Licensed under the Apache License, Version 2.0.")]
-    found = {r.path: (r.license, r.found_in) for r in scan(spark.createDataFrame(files, "path string, text string")).collect()}
-    assert found == {"a/LICENSE": ("MIT", "file"), "a/b/c/x.py": ("MIT", "inherited"), "y.py": (None, None),
-                     "a/b/z.py": ("Apache-2.0", "header")}
-
-
-def test_audit_finds_damage(spark):
-    records = [("w", i * 90_000, f"record {i}") for i in range(40)]
-    damaged = [r for r in records if r[1] != 270_000] + [("w", 5, "new")]
-    damaged[8] = (*damaged[8][:2], None)
 def test_page_text_without_head_end(spark):
     """The end tag of a head may be left out, before a body, an element or plain text."""
     text = "This is the text of the page, and it has more than twelve words in one paragraph."
@@ -171,16 +170,24 @@ def test_page_text_without_head_end(spark):
     assert "".join(part for _, parts in shown.blocks for part in parts).strip() == text
 
 
+def test_licences(spark):
+    files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "plain text"), ("y.py", None),
+             ("a/b/z.py", "code\n# Licensed under the Apache License, Version 2.0.")]
+    found = {r.path: (r.license, r.found_in) for r in scan(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {"a/LICENSE": ("MIT", "file"), "a/b/c/x.py": ("MIT", "inherited"), "y.py": (None, None),
+                     "a/b/z.py": ("Apache-2.0", "header")}
+
+
+def test_audit_finds_damage(spark):
+    records = [("w", i * 90_000, f"record {i}") for i in range(40)]
+    damaged = [r for r in records if r[1] != 270_000] + [("w", 5, "new")]
+    damaged[8] = (*damaged[8][:2], None)
     frames = [spark.createDataFrame(x, "archive string, offset long, payload string") for x in (records, damaged)]
     found = sorted((r.offset, r.problem) for r in audit(*frames).collect())
     assert found == [(5, "extra"), (270_000, "missing"), (damaged[8][1], "changed")]
     assert audit(frames[0], frames[0]).count() == 0
 
 
-def test_empty_tables(spark, docs):
-    empty = docs.limit(0)
-    for job in (remove_repeats, join_similar, pack, clean_lines):
-        assert job(empty).count() == 0
 def test_stages_keep_one_of_repeated_rows(spark, scratch):
     """Repeated rows leave one copy with its whole text; rows without an id stay."""
     rng = random.Random(6)
@@ -208,3 +215,7 @@ def test_stages_keep_one_of_repeated_rows(spark, scratch):
     assert packed.where("start = 0").count() == 4
 
 
+def test_empty_tables(spark, docs):
+    empty = docs.limit(0)
+    for job in (remove_repeats, join_similar, pack, clean_lines):
+        assert job(empty).count() == 0
