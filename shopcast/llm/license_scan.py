@@ -1,19 +1,32 @@
 """Licences of files, from their headers and from licence files above them.
 
-A header is a line that speaks of licensing. Headers and whole licence files are compared
-with short licence notices by the cosine of their TF-IDF vectors. A file without a header of
-its own takes the licence of the nearest directory above it that has a licence file. All of
-it runs as DataFrame operations; only lines that speak of licensing are taken apart.
+A header is an SPDX tag, the comment that a file begins with, or a line that speaks of
+licensing. Comments, their paragraphs and lines are compared with short licence notices by the
+cosine of their TF-IDF vectors; licence files and whole comments also with full licence texts.
+A file without a header of its own takes the licence of the nearest directory above it that has
+a licence file. All of it runs as DataFrame operations; only texts that speak of licensing are
+taken apart.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopcast.session import work_path
+
 MIN_SIMILARITY = 0.5
 SPEAKS_OF_LICENSING = r"(?i)licen[sc]e|copyright|\(c\)|©|rights reserved|public domain"
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice|unlicense)[^/]*$"
+SPDX_TAG = r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)"
+# Comments in marks at the start of a text, and the first line that is neither blank nor a comment.
+MARKED_COMMENTS = (r"^(?:(?:#!|<\?)[^\n]*\n)?(?:\s*(?:/\*[\s\S]*?\*/|<!--[\s\S]*?-->|"
+                   r"\"{3}[\s\S]*?\"{3}|'{3}[\s\S]*?'{3}))+")
+FIRST_CODE = r"(?m)^(?![ \t]*(?:#|//|--|;|%|$))."
+PROPRIETARY = "LicenseRef-Proprietary"
 # Short notices as projects write them, by SPDX identifier.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -22,8 +35,6 @@ NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "The MIT License (MIT). Permission is hereby granted, free of charge, to any person obtaining a copy of "
             "this software."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license. Redistribution and use in source "
                      "and binary forms are permitted."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -31,9 +42,29 @@ NOTICES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
-    ("LicenseRef-Proprietary", "Copyright. All rights reserved."),
-    ("LicenseRef-Proprietary", "All rights reserved."),
+    (PROPRIETARY, "Copyright. All rights reserved."),
+    (PROPRIETARY, "All rights reserved."),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE "
+                     "file."),
 )
+_FREE = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+         "as published by the Free Software Foundation, {}.")
+_GNU = (("GPL", "General Public License", ("1", "2", "3")), ("AGPL", "Affero General Public License", ("3",)),
+        ("LGPL", "Lesser General Public License", ("2.1", "3")), ("LGPL", "Library General Public License", ("2",)))
+NOTICES += tuple(
+    (f"{short}-{version if '.' in version else version + '.0'}-{kind}", text)
+    for short, name, versions in _GNU for version in versions for kind, text in (
+        ("only", f"This work is licensed under the GNU {name}, version {version}."),
+        ("only", _FREE.format(name, f"version {version} of the License")),
+        ("or-later", f"This work is licensed under the GNU {name}, version {version} or later."),
+        ("or-later", _FREE.format(name, f"either version {version} of the License, or (at your option) any later "
+                                        "version"))))
+# Full texts, by SPDX identifier.
+TEXTS = tuple((path.stem, path.read_text(encoding="utf-8"))
+              for path in sorted((Path(__file__).parent / "licences").glob("*.txt")))
+# The Affero licence has the wording of the general one under its own name.
+TEXTS += tuple(("AGPL-3.0-only", re.sub(r"(?i)GNU General Public", "GNU Affero General Public", text))
+               for name, text in TEXTS if name == "GPL-3.0-only")
 
 
 def terms(text: Column) -> Column:
@@ -68,25 +99,58 @@ def similar_notices(units: DataFrame, keys: list[str], text: str,
     return best.select(*keys, "best.license", (-F.col("best.s")).alias("similarity"))
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` from the shared folder, so that what reads it twice does not compute it twice."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def speaking(parts: Column) -> Column:
+    """The texts of an array that speak of licensing."""
+    return F.filter(parts, lambda part: part.rlike(SPEAKS_OF_LICENSING))
+
+
 def scan(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
     """The licence of every file: ``path``, ``license``, ``found_in`` and ``similarity``.
 
     ``found_in`` is ``header``, ``file`` for a licence file, ``inherited``, or null with a null
-    licence where nothing is found. Of several headers the most similar one counts. Null and
+    licence where nothing is found. Of several headers an SPDX tag counts first, then the most
+    similar comment, then the most similar line; reserved rights count only without a licence. Null and
     empty texts can only inherit. Files that share a path are one file. Rows without a path
     are left out.
     """
     files = files.where(F.col(path).isNotNull()).select(F.col(path).alias("path"), F.col(text).alias("text"))
     is_licence = F.col("path").rlike(LICENCE_FILE)
     headers = files.where(F.col("text").rlike(SPEAKS_OF_LICENSING)).select(
-        "path", F.when(is_licence, "file").otherwise("header").alias("found_in"),
-        F.posexplode(F.when(is_licence, F.array("text")).otherwise(F.filter(
-            F.split("text", "\n"), lambda line: line.rlike(SPEAKS_OF_LICENSING)))).alias("line", "unit"))
-    found = similar_notices(headers, ["path", "found_in", "line"], "unit").where(
-        F.col("similarity") >= MIN_SIMILARITY)
+        "path", "text", F.when(is_licence, "file").otherwise("header").alias("found_in"))
+    marked, code = F.regexp_extract("text", MARKED_COMMENTS, 0), F.regexp_instr("text", F.lit(FIRST_CODE))
+    comment = (F.when(marked != "", marked).when(code > 0, F.substring("text", F.lit(1), code - 1))
+               .otherwise(F.col("text")))
+    nothing = F.array().cast("array<string>")
+    whole = F.array(F.when(is_licence, F.col("text")).otherwise(comment))
+    parts = F.when(is_licence, nothing).otherwise(
+        speaking(F.split(comment, r"\n[^\p{L}\p{N}\n]*(?=\n)")))
+    lines = F.when(is_licence, nothing).otherwise(speaking(F.split("text", "\n")))
+    # Whole comments and their paragraphs count before single lines, which may break a notice.
+    units = headers.select("path", "found_in", F.posexplode(F.concat(
+        F.transform(F.concat(whole, parts), lambda unit: F.struct(F.lit(1).alias("rank"), unit.alias("unit"))),
+        F.transform(lines, lambda unit: F.struct(F.lit(2).alias("rank"), unit.alias("unit"))))).alias("line", "at"))
+    tag = F.regexp_extract("text", SPDX_TAG, 1)
+    tags = headers.where(~is_licence & (tag != "")).select("path", "found_in", F.lit(0), F.lit(0), tag)
+    units = written(units.select("path", "found_in", "line", "at.*").where("unit != ''").union(tags)
+                    .withColumn("number", F.monotonically_increasing_id()), "licence-units")
+    tagged = units.where("rank = 0").select("number", F.col("unit").alias("license"), F.lit(1.0).alias("similarity"))
+    compared = units.where("rank > 0")
+    found = (similar_notices(compared, ["number"], "unit")
+             .union(similar_notices(compared.where("line = 0"), ["number"], "unit", TEXTS))
+             .where(F.col("similarity") >= MIN_SIMILARITY).union(tagged)
+             .join(units.select("number", "path", "found_in", "rank"), "number"))
+    rank = F.when(F.col("license") == PROPRIETARY, 3).otherwise(F.col("rank"))
     found = found.groupBy("path", "found_in").agg(
-        F.min(F.struct((-F.col("similarity")).alias("s"), "license")).alias("best"))
-    found = found.select("path", "found_in", "best.license", (-F.col("best.s")).alias("similarity"))
+        F.min(F.struct(rank.alias("rank"), (-F.col("similarity")).alias("s"), "license")).alias("best"))
+    found = written(found.select("path", "found_in", "best.license", (-F.col("best.s")).alias("similarity")),
+                    "found-licences")
 
     # One licence per directory; files look it up for each directory above them.
     folder = F.regexp_replace("path", r"/?[^/]*$", "")

@@ -14,7 +14,7 @@ import corpus_pipeline
 from shopcast.llm.decontamination import drop_contaminated, find_overlaps
 from shopcast.llm.fixity import audit
 from shopcast.llm.language_id import predict, train
-from shopcast.llm.license_scan import scan
+from shopcast.llm.license_scan import TEXTS, scan
 from shopcast.llm.line_cleaning import clean_lines
 from shopcast.llm.near_duplicates import join_similar
 from shopcast.llm.packing import pack
@@ -37,6 +37,7 @@ def texts():
     near[len(near) // 2] = "other"
     return prose + [prose[0], prose[0], prose[0] + " " + prose[0], " ".join(near), prose[1] + " " + shared,
                     shared + "\n" + prose[2], "same " * 90, "a b \t c\x1cd\n\n e", "", None, " \n",
+                    "one <|endoftext|> two", "in  <|endoftext|>\n<|endoftext|>it's <|endoftext", "<|endoftext|>",
                     " ".join(rng.choices(words, k=30_000))]
 
 
@@ -178,6 +179,27 @@ def test_licences(spark):
                      "a/b/z.py": ("Apache-2.0", "header")}
 
 
+def test_full_licences_and_comment_headers(spark):
+    """Names and years in these files are made up for the test."""
+    gpl = ("/*\n * Draws maps.\n * Copyright (C) 2011 Ann Example\n *\n * This program is free software; you can redistribute "
+           "it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software "
+           "Foundation; either version 2 of the License, or\n * (at your option) any later version.\n */\nint x;")
+    headers = {"# SPDX-License-Identifier: Apache-2.0\nx = 1": "Apache-2.0", "// SPDX-License-Identifier: MIT\n": "MIT",
+               gpl: "GPL-2.0-or-later", gpl.replace("version 2", "version 3"): "GPL-3.0-or-later",
+               "# licensed under the GNU General Public License, version 2\nx": "GPL-2.0-only",
+               "# licensed under the GNU Affero General Public License, version 3\nx": "AGPL-3.0-only",
+               "// Copyright 2020 The Example Authors. All rights reserved.\n// Use of this source code is governed by a "
+               "BSD-style license that can be\n// found in the LICENSE file.\nint y;": "BSD-3-Clause",
+               "#!/usr/bin/python\n" + gpl.replace("/*", '"""').replace("*/", '"""'): "GPL-2.0-or-later",
+               "# Copyright 2020 Example. All rights reserved.\nx": "LicenseRef-Proprietary"}
+    rows = [(f"h{i}.c", text) for i, text in enumerate(headers)]
+    rows += [(f"{name}/LICENSE", f"Copyright (c) 2017 Ann Example\n\n{text}") for name, text in TEXTS]
+    rows += [(f"{name}/src/x.py", "x = 1") for name, _ in TEXTS]
+    found = {r.path: r.license for r in scan(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert [found[f"h{i}.c"] for i in range(len(headers))] == list(headers.values())
+    assert {p: n for p, n in found.items() if "/" in p} == {f"{n}/{f}": n for n, _ in TEXTS for f in ("LICENSE", "src/x.py")}
+
+
 def test_audit_finds_damage(spark):
     records = [("w", i * 90_000, f"record {i}") for i in range(40)]
     damaged = [r for r in records if r[1] != 270_000] + [("w", 5, "new")]
