@@ -6,7 +6,9 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from shopcast.llm import hard_negatives
 from shopcast.llm.vector_codes import coded_embeddings, compress
 
 
@@ -73,3 +75,36 @@ def test_coded_embeddings_of_a_table(spark, data_root):
     found = sorted(map(tuple, coded_embeddings(spark, folder).collect()))
     assert found == [(i, "".join(f"{k:02x}" for k in codes), error, total[label[i]], digest)
                      for i, codes, error in expected]
+
+
+def plain_negatives(rows, is_anchor, scale=256):
+    """Hard negatives by comparing every anchor with every row of ``(id, label, vector)``."""
+    whole = [(i, label, [math.floor(scale * x) for x in v]) for i, label, v in rows
+             if label is not None and v and all(x is not None and math.isfinite(x) for x in v)]
+    out = []
+    for i, label, v in whole:
+        if not is_anchor(i):
+            continue
+        scored = sorted((-sum(a * b for a, b in zip(v, w)), j, other) for j, other, w in whole if j != i)
+        for s, j, _ in [x for x in scored if x[2] == label][:5]:
+            fits = [(-t, k) for t, k, other in scored if other != label and -30 * s <= -100 * t <= -90 * s]
+            out += [(i, j, rank, k, -s, t) for rank, (t, k) in enumerate(fits[:10], 1)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("shard_rows", [7, 4096])
+def test_hard_negatives_match_plain_version(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr(hard_negatives, "SHARD_ROWS", shard_rows)
+    monkeypatch.setattr(hard_negatives, "BLOCK_ANCHORS", 5)
+    rng = random.Random(6)
+    centres = [[rng.gauss(0, 0.3) for _ in range(5)] for _ in range(4)]
+    rows = [(i, i % 3, [x + rng.gauss(0, 0.1) for x in centres[i % 4]]) for i in range(120)]
+    # Copies, ties, a label of its own, and rows that take no part.
+    rows += [(i, i % 3, rows[0][2]) for i in range(120, 150)]
+    rows += [(150, 9, rows[1][2]), (151, 0, None), (152, None, rows[2][2]), (153, 1, [float("nan")] * 5),
+             (160, 0, [0.0] * 5)]
+    df = spark.createDataFrame([(*r, "x") for r in rows],
+                               "vec_id long, label int, embedding array<double>, anchor string")
+    found = hard_negatives.mine(df, F.col("vec_id") % 10 == 0)
+    assert sorted(map(tuple, found.collect())) == plain_negatives(rows, lambda i: i % 10 == 0)
+    assert hard_negatives.mine(df.limit(0), F.col("vec_id") % 10 == 0).collect() == []
