@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -40,13 +41,26 @@ def normal_cdf(z: float) -> float:
     return 0.5 * math.erfc(-z / math.sqrt(2.0))
 
 
+# Above so many degrees of freedom the t density is integrated at fixed points.
+MANY_DEGREES = 200
+_POINTS, _WEIGHTS = np.polynomial.legendre.leggauss(80)
+
+
 def t_cdf(t: float, dof: float) -> float:
     """Distribution function of Student's t for a whole number of degrees of freedom.
 
     With t = sqrt(dof) tan(angle) the density becomes a power of the cosine, whose integral
-    follows from the integral two powers below.
+    follows from the integral two powers below. For many degrees of freedom the density is close
+    to the normal one, and a fixed number of points gives its integral.
     """
     n = int(dof)
+    if n > MANY_DEGREES:
+        end = min(abs(t), 40.0)
+        x = end * (_POINTS + 1.0) / 2.0
+        area = float(_WEIGHTS @ np.exp(-(n + 1) / 2.0 * np.log1p(x * x / n))) * end / 2.0
+        # The ratio of the gamma functions at (n + 1) / 2 and n / 2, over sqrt(n / 2).
+        ratio = 1.0 - 1.0 / (4 * n) + 1.0 / (32 * n ** 2) + 5.0 / (128 * n ** 3)
+        return 0.5 + math.copysign(ratio * area / math.sqrt(2.0 * math.pi), t)
     angle = math.atan(t / math.sqrt(n))
     sine, cosine = math.sin(angle), math.cos(angle)
     power = (n - 1) % 2

@@ -66,12 +66,13 @@ def finite_or_zero(col: Column | str) -> Column:
 def items_json(col: Column | str) -> Column:
     """The JSON array in a text, or null if anything else stands there.
 
-    The text is parsed as a field of an object, so whatever follows the array is an error. A
-    quantity that is no whole number is null.
+    The text is parsed as the only field of an object, so whatever follows the array is an error.
+    A quantity that is no whole number is null.
     """
     wrapped = F.concat(F.lit('{"v":'), _c(col), F.lit("}"))
     written = F.from_json(wrapped, _WRITTEN_ITEMS, {"allowSingleQuotes": "false"})["v"]
-    return F.transform(written, lambda x: F.when(x.isNotNull(), F.struct(
+    alone = F.json_object_keys(wrapped) == F.array(F.lit("v"))
+    return F.transform(F.when(alone, written), lambda x: F.when(x.isNotNull(), F.struct(
         x["name"].alias("name"),
         F.when(x["quantity"] == F.rint(x["quantity"]), x["quantity"].try_cast("int")).alias("quantity"),
         x["price"].alias("price"))))
@@ -123,7 +124,7 @@ def digits_only(col: Column | str) -> Column:
 def money(col: Column | str) -> Column:
     """A double amount as an exact decimal, so sums and rounding agree everywhere.
 
-    Amounts of 1e21 and more, which no price reaches, are null.
+    It has six decimals. Amounts of 1e21 and more, which no price reaches, are null.
     """
     return _c(col).try_cast("decimal(27,6)")
 

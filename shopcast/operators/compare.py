@@ -23,6 +23,8 @@ METRICS = ["mae", "mse", "rmse", "r2", "mape", "training_time"]
 # Critical values q_0.05 of the Nemenyi test for k = 2..10 models.
 NEMENYI_Q = {2: 1.960, 3: 2.343, 4: 2.569, 5: 2.728, 6: 2.850, 7: 2.949, 8: 3.031, 9: 3.102,
              10: 3.164}
+# For more models: the two-sided 5 % quantile of the normal distribution.
+NORMAL_Q = 1.959964
 SEG, BLOCK, MODEL, VALUE = "segment", "block", "model", "value"
 
 
@@ -75,12 +77,19 @@ def average_ranks(ranked: DataFrame) -> DataFrame:
 
 
 def nemenyi_q(k: Column) -> Column:
-    expr = F.lit(None).cast("double")
+    expr = F.when(k > max(NEMENYI_Q), F.lit(NORMAL_Q))
     for models, q in sorted(NEMENYI_Q.items(), reverse=True):
         expr = F.when(k == models, F.lit(q)).otherwise(expr)
     return expr
 
 
+def friedman_statistic(n: Column, k: Column, rank_squares: Column, ties: Column) -> Column:
+    """Tie-corrected statistic of ``n`` blocks and ``k`` models, from the sum of the squared rank
+    sums and the sum of ``t^3 - t`` over groups of ``t`` tied ranks; null if all ranks are tied."""
+    raw = 12.0 / (n * k * (k + 1)) * rank_squares - 3.0 * n * (k + 1)
+    return F.try_divide(raw, 1.0 - ties / (n * k * (k * k - 1)))
+
+
 def friedman(long: DataFrame, ranked: DataFrame | None = None) -> DataFrame:
     """Tie-corrected Friedman test and Nemenyi critical difference per segment."""
     ranked = ranked if ranked is not None else used_blocks(long)
@@ -94,9 +103,7 @@ def friedman(long: DataFrame, ranked: DataFrame | None = None) -> DataFrame:
              .withColumn("_n", F.coalesce(F.col("_n"), F.lit(0))))
     n, kk = F.col("_n").cast("double"), F.col("k").cast("double")
     ok = (F.col("_n") >= 2) & (F.col("k") >= 2)
-    raw = 12.0 / (n * kk * (kk + 1)) * F.col("_r2") - 3.0 * n * (kk + 1)
-    c = 1.0 - F.col("_ties") / (n * kk * (kk * kk - 1))
-    statistic = F.when(ok, F.try_divide(raw, c))
+    statistic = F.when(ok, friedman_statistic(n, kk, F.col("_r2"), F.col("_ties")))
     out = stats.select(SEG, F.col("_n").cast("bigint").alias("n_blocks"),
                        F.col("k").alias("k_models"), statistic.alias("statistic"),
                        F.when(ok, nemenyi_q(F.col("k")) * F.sqrt(kk * (kk + 1) / (6.0 * n)))

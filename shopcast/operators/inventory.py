@@ -94,12 +94,12 @@ def daily_units_filled(orders: DataFrame) -> DataFrame:
 
 def order_kpis(orders: DataFrame) -> DataFrame:
     """Order count, revenue, mean value, mean quantity and modal status (ties to the
-    smallest status text)."""
+    smallest status text). Without orders all numbers are 0 and the status is null."""
     return orders.agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(24,2)").alias("revenue"),
-        exact_mean("total").alias("mean_value"),
-        exact_mean("quantity").alias("mean_quantity"),
+        F.coalesce(exact_mean("total"), F.lit(0.0)).alias("mean_value"),
+        F.coalesce(exact_mean("quantity"), F.lit(0.0)).alias("mean_quantity"),
         F.mode("status", deterministic=True).alias("modal_status"))
 
 

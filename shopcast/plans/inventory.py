@@ -189,7 +189,8 @@ WITH m AS (
   SELECT status FROM inventory_orders GROUP BY status ORDER BY count(*) DESC, status LIMIT 1
 )
 SELECT count(*) AS n_orders, CAST(coalesce(sum(total), 0) AS DECIMAL(24,2)) AS revenue,
-  CAST(avg(total) AS DOUBLE) AS mean_value, CAST(avg(quantity) AS DOUBLE) AS mean_quantity,
+  CAST(coalesce(avg(total), 0) AS DOUBLE) AS mean_value,
+  CAST(coalesce(avg(quantity), 0) AS DOUBLE) AS mean_quantity,
   (SELECT status FROM m) AS modal_status
 FROM inventory_orders"""
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcast.operators import compare
+from shopcast.operators import compare, lags
 from shopcast.operators.features import demand_features
-from shopcast.plans.demand import FEATURES_CTE, load_clean_lines
+from shopcast.plans.demand import FEATURES_CTE, load_clean_lines, product_day_rows
 from shopcast.sources.sinks import output_path, write_and_reload, write_csv, write_json
 from shopcast.sources.tables import read_table
 
@@ -146,6 +146,12 @@ def lag_forecast_comparison(spark: SparkSession, folder: str, out: str | None =
         F.col(f"_b.{compare.MODEL}").alias("best_model"))
 
 
+def lag_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the quantity of each of the last 30 sales days predicts a product's demand, and
+    which of them are significantly worse than the best."""
+    return lags.rank_lags(lags.lag_errors(product_day_rows(spark, folder)))
+
+
 # DuckDB statements stating what the jobs return.
 
 SCORE_SUMMARY_SQL = "\nUNION ALL\n".join(

@@ -14,7 +14,7 @@ from shopcast.sources.sinks import output_path, write_and_reload
 from shopcast.sources.tables import read_table
 
 SAMPLE_LIMIT = 1024
-SAMPLE_SEEDS = {"train": 42, "val": 43}
+SAMPLE_SEEDS = {"train": 42, "val": 43, "test": 44}
 FOLD_SEED = 42
 
 
@@ -70,7 +70,7 @@ def shuffled_folds(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def seeded_sample(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """At most 1024 sequence samples of train (seed 42) and val (seed 43); test whole."""
+    """At most 1024 sequence samples of each split, chosen by a seed of its own."""
     samples = sequence_set_build(spark, folder, out)
     keys = samples.select("split", "stock_code", "day")
     return prepare.seeded_sample(keys, SAMPLE_LIMIT, SAMPLE_SEEDS).select(
@@ -219,13 +219,10 @@ s AS (
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY split ORDER BY
       md5(stock_code || '|' || strftime(day, '%Y-%m-%d') || '|' ||
-          CASE split WHEN 'train' THEN '42' ELSE '43' END), stock_code, day) AS r
-  FROM s WHERE split IN ('train', 'val')
+          CASE split WHEN 'train' THEN '42' WHEN 'val' THEN '43' ELSE '44' END), stock_code, day) AS r
+  FROM s
 ),
-kept AS (
-  SELECT split, stock_code, day FROM ranked WHERE r <= 1024
-  UNION ALL SELECT split, stock_code, day FROM s WHERE split = 'test'
-)
+kept AS (SELECT split, stock_code, day FROM ranked WHERE r <= 1024)
 SELECT split, stock_code, day,
   row_number() OVER (PARTITION BY split ORDER BY stock_code, day) - 1 AS position
 FROM kept"""
