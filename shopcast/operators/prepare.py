@@ -119,13 +119,19 @@ def quality_gate(df: DataFrame, features: list[str] = FEATURE_ORDER) -> list[tup
     return checks
 
 
+def _broken(x: Column) -> Column:
+    return x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
+
+
+def broken_inputs(inputs: str = "inputs") -> Column:
+    """Whether a window of feature rows holds a null, NaN or infinite value."""
+    return F.exists(inputs, lambda row: F.exists(row, _broken))
+
+
 def sequence_gate(samples: DataFrame) -> list[tuple[str, bool]]:
     """Checks of sequence samples before training: there are some, and no input or label
     is null, NaN or infinite."""
-    def broken(x: Column) -> Column:
-        return x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-
-    bad = F.exists("inputs", lambda row: F.exists(row, broken)) | broken(F.col("label"))
+    bad = broken_inputs() | _broken(F.col("label"))
     n, n_bad = samples.agg(F.count(F.lit(1)), F.count_if(bad)).first()
     return [("sequences present", n > 0), ("finite sequences", n_bad == 0)]
 
@@ -201,6 +207,16 @@ def seeded_sample(samples: DataFrame, limit: int, seeds: dict[str, int]) -> Data
     return positions(chosen, ["stock_code", "day"], partition_by=["split"], start=0)
 
 
+def newest_windows(rows: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """Per product: the feature vectors of its last ``length`` days or fewer, oldest first, as
+    ``inputs``, with their number ``n_history`` and the newest day ``last_day``."""
+    w = Window.partitionBy("stock_code").orderBy(F.desc("day"))
+    last = feature_vector(rows).withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= length)
+    return (last.groupBy("stock_code").agg(F.sort_array(F.collect_list(F.struct("day", "x"))).alias("_h"))
+            .select("stock_code", F.transform("_h", lambda s: s["x"]).alias("inputs"),
+                    F.size("_h").alias("n_history"), F.element_at("_h", -1)["day"].alias("last_day")))
+
+
 def history_snapshot(rows: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Per product: its latest day and quantity and its last ``length`` days and
     quantities, oldest first. The per-product top-``length`` is a window limit

@@ -256,6 +256,35 @@ def order_admission(orders: DataFrame, products: DataFrame) -> DataFrame:
         .alias("total"))
 
 
+def check_out(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Turn carts into orders, or say why one cannot be ordered.
+
+    ``lines`` are the lines of the carts with the time each was ``created``. The first line of an
+    unknown product or with too little stock rejects its cart; if there is none, the first with a
+    quantity below 1 or a missing or negative price does. Stock is not reserved across carts.
+    ``checked_out`` is the time of the cart's newest line.
+    """
+    catalog = products.select(F.col("id").alias("product_id"), "name", "stock")
+    found = lines.join(catalog, "product_id", "left")
+    missing = (F.when(F.col("stock").isNull(), "unknown_product")
+               .when(F.col("stock") < F.col("quantity"), "insufficient_stock"))
+    invalid = F.when((F.col("quantity") < 1) | F.col("price").isNull() | (F.col("price") < 0), "invalid_item")
+
+    def first(reason: Column) -> Column:
+        return F.min(F.when(reason.isNotNull(), F.struct("created", reason.alias("reason"), "product_id")))
+
+    item = F.struct("name", F.col("quantity").cast("bigint").alias("quantity"), "price")
+    carts = found.groupBy("cart_id").agg(
+        F.coalesce(first(missing), first(invalid)).alias("failure"), F.max("created")["ts"].alias("checked_out"),
+        F.sort_array(F.collect_list(F.struct("created", "product_id", item.alias("item")))).alias("lines"))
+    accepted = F.col("failure").isNull()
+    items = F.transform("lines", lambda line: line["item"])
+    total = F.aggregate(items, F.lit(0.0), lambda a, i: a + i["price"] * i["quantity"])
+    return carts.select("cart_id", accepted.alias("accepted"), F.col("failure.reason").alias("reason"),
+                        F.col("failure.product_id").alias("failed_product"),
+                        F.when(accepted, items).alias("items"), F.when(accepted, total).alias("total"), "checked_out")
+
+
 def stock_cover(products: DataFrame, current: DataFrame, orders: DataFrame,
                 window_days: int = 30) -> DataFrame:
     """Days of stock left per product at its recent daily sales rate.

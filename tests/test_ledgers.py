@@ -3,7 +3,7 @@ import json
 
 import pytest
 
-from shopcast.operators import ledger
+from shopcast.operators import ledger, sales
 from shopcast.plans import ledgers
 from shopcast.sources.tables import SCHEMAS
 from tests.frames import assert_same, close, duck, norm
@@ -50,13 +50,17 @@ def _replay_carts(events):
                 del cart[pid]
             else:
                 cart[pid][0] = e["quantity"]
+    return carts
+
+
+def _cart_lines(carts):
     return {(c, p): (q, pr) for c, lines in carts.items() for p, (q, pr) in lines.items()}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_cart_state_equals_replay(spark, data_root, folder):
     path = f"{data_root}/{folder}"
-    expected = _replay_carts(_rows(duck(path), "SELECT * FROM cart_events"))
+    expected = _cart_lines(_replay_carts(_rows(duck(path), "SELECT * FROM cart_events")))
     got = {(r["cart_id"], r["product_id"]): (r["quantity"], r["price"])
            for r in ledgers.cart_state(spark, path).collect()}
     assert got.keys() == expected.keys() and len(got) > 0
@@ -64,6 +68,51 @@ def test_cart_state_equals_replay(spark, data_root, folder):
         assert got[k][0] == q and close(got[k][1], p)
 
 
+def _check_out(cart, catalog):
+    """Outcome of one replayed cart, whose lines are in the order of their creation."""
+    def stocked(pid, q):
+        return "unknown_product" if pid not in catalog else "insufficient_stock" if catalog[pid][1] < q else None
+
+    for rule in (stocked, lambda pid, q: "invalid_item" if q < 1 or cart[pid][1] is None or cart[pid][1] < 0 else None):
+        for pid, (q, _) in cart.items():
+            if rule(pid, q):
+                return False, rule(pid, q), pid, None, None
+    items = tuple((catalog[pid][0], q, price) for pid, (q, price) in cart.items())
+    return True, None, None, items, sum(price * q for _, q, price in items)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cart_checkout_equals_replay(spark, data_root, folder, scratch):
+    path = f"{data_root}/{folder}"
+    con = duck(path)
+    catalog = {r["id"]: (r["name"], r["stock"]) for r in _rows(con, "SELECT id, name, stock FROM store_products")}
+    carts = _replay_carts(_rows(con, "SELECT * FROM cart_events"))
+    expected = {c: _check_out(lines, catalog) for c, lines in carts.items() if lines}
+    got = {r["cart_id"]: tuple(norm(v) for v in r)[1:] for r in ledgers.cart_checkout(spark, path, scratch).collect()}
+    assert got.keys() == expected.keys() and len(got) > 0
+    for cart, outcome in expected.items():
+        assert close(got[cart], outcome), (cart, got[cart], outcome)
+    orders = spark.read.parquet(f"{scratch}/new_store_orders").collect()
+    assert {o["id"] for o in orders} == {c for c, outcome in expected.items() if outcome[0]}
+    assert all(o["status"] == "Pendiente" and close(o["total_amount"], expected[o["id"]][4]) for o in orders)
+    assert all(len(json.loads(o["items"])) == len(expected[o["id"]][3]) for o in orders)
+
+
+def test_first_failure_follows_the_creation_of_lines(spark):
+    t = [dt.datetime(2025, 1, 1, 10, i) for i in range(9)]
+    events = [  # The price of b is missing, c is short of stock, x is unknown; b was added again last.
+        (1, t[0], "one", "add", "b", 1, 1.0), (2, t[1], "one", "add", "c", 9, 1.0), (3, t[2], "one", "add", "x", 1, 1.0),
+        (4, t[3], "one", "remove", "b", None, None), (5, t[4], "one", "add", "b", 1, None),
+        (6, t[0], "two", "add", "a", 1, 1.0), (7, t[1], "two", "add", "b", 1, None),
+        (8, t[0], "three", "add", "c", 2, 1.5), (9, t[1], "three", "add", "a", 2, 0.1)]
+    products = spark.createDataFrame([(i, i.upper(), 5) for i in "abc"], "id string, name string, stock int")
+    lines = ledger.cart_lines(spark.createDataFrame(events, SCHEMAS["cart_events"]))
+    got = {r.cart_id: r for r in sales.check_out(lines, products).collect()}
+    assert (got["one"].reason, got["one"].failed_product) == ("insufficient_stock", "c")
+    assert (got["two"].reason, got["two"].failed_product) == ("invalid_item", "b")
+    assert [i.name for i in got["three"]["items"]] == ["C", "A"] and got["three"].total == 3.2
+
+
 def _replay_catalog(snapshot, changes):
     rows = {r["id"]: dict(r, updated_at=None) for r in snapshot}
     seen = set()
