@@ -19,43 +19,52 @@ from shopcast.session import work_path
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop rejected documents, and the failing lines of the others.
 
-    The verdicts are written before they are filtered by: the optimizer would otherwise copy
-    their long expressions into the filter many times over.
+    Null and empty texts are rejected; equal rows get the same verdict and all stay or go.
     """
-    path = work_path(spark, "judged-documents")
-    clean_lines(docs).write.parquet(path)
-    kept = spark.read.parquet(path).where("kept")
-    return kept.withColumns({"text": F.col("clean_text"),
-                             "n_chars": F.length("clean_text").cast("long")}).select(docs.columns)
+    # The number keeps the optimizer from copying the long expression of the verdict into the
+    # filter, where it would be computed once more.
+    judged = clean_lines(docs).withColumn("_row", F.monotonically_increasing_id())
+    return judged.where("kept and _row >= 0").withColumns(
+        {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each group of near duplicates, the one with the smallest id.
 
-    Ids may repeat or be missing, so rows are told apart by a number of their own. It is
+    Where ids repeat or are missing, rows are told apart by a number of their own. It is
     written, as it would change if it were computed again.
     """
-    path = work_path(spark, "numbered-documents")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
+    rows = docs.withColumn("_row", F.col("doc_id"))
+    if not docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        path = work_path(spark, "numbered-documents")
+        docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+        rows = spark.read.parquet(path)
     first = (join_similar(rows, id="_row").join(rows.select("_row", "doc_id"), "_row").groupBy("class_id")
              .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")).alias("first")))
     return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove passages that occur more than once."""
+    """Remove passages that occur more than once.
+
+    No copy stays: what many different documents repeat word for word is a notice or a quotation
+    that says nothing about any of them. Documents that lose all their text stay as empty ones.
+    Null and empty texts stay as they are; of repeated rows the stage before keeps one.
+    """
     left = remove_repeats(docs)
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
+    """Drop documents that hold a benchmark passage; null and empty texts hold none."""
     return drop_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut the documents into token sequences, written in one partition per length."""
+    """Cut the documents into token sequences, written in one partition per length.
+
+    A null or empty text gives the token that ends a document, and repeated rows give pieces each.
+    """
     return write_buckets(pack(docs), work_path(spark, "sequences"))
 
 
