@@ -26,6 +26,8 @@ SPDX_TAG = r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WIT
 MARKED_COMMENTS = (r"^(?:(?:#!|<\?)[^\n]*\n)?(?:\s*(?:/\*[\s\S]*?\*/|<!--[\s\S]*?-->|"
                    r"\"{3}[\s\S]*?\"{3}|'{3}[\s\S]*?'{3}))+")
 FIRST_CODE = r"(?m)^(?![ \t]*(?:#|//|--|;|%|$))."
+# A line that names the owner and a year, as each project has its own.
+OWNER_LINE = r"(?im)^[^\n]*(?:copyright|\(c\)|©)[^\n]*\b(?:19|20)\d\d\b[^\n]*(?:\n|\z)"
 PROPRIETARY = "LicenseRef-Proprietary"
 # Short notices as projects write them, by SPDX identifier.
 NOTICES = (
@@ -138,14 +140,20 @@ def scan(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
         F.transform(lines, lambda unit: F.struct(F.lit(2).alias("rank"), unit.alias("unit"))))).alias("line", "at"))
     tag = F.regexp_extract("text", SPDX_TAG, 1)
     tags = headers.where(~is_licence & (tag != "")).select("path", "found_in", F.lit(0), F.lit(0), tag)
-    units = written(units.select("path", "found_in", "line", "at.*").where("unit != ''").union(tags)
-                    .withColumn("number", F.monotonically_increasing_id()), "licence-units")
-    tagged = units.where("rank = 0").select("number", F.col("unit").alias("license"), F.lit(1.0).alias("similarity"))
-    compared = units.where("rank > 0")
-    found = (similar_notices(compared, ["number"], "unit")
-             .union(similar_notices(compared.where("line = 0"), ["number"], "unit", TEXTS))
-             .where(F.col("similarity") >= MIN_SIMILARITY).union(tagged)
-             .join(units.select("number", "path", "found_in", "rank"), "number"))
+    units = units.select("path", "found_in", "line", "at.*")
+    # Each text is compared once, however many files have it under whatever owner.
+    unowned = F.trim(F.regexp_replace("unit", OWNER_LINE, ""))
+    units = units.withColumn("unit", F.when(unowned == "", F.col("unit")).otherwise(unowned))
+    units = written(units.where("unit != ''").union(tags).withColumn("of", F.sha2("unit", 256)), "licence-units")
+    texts = written(units.where("rank > 0").groupBy("of").agg(
+        F.first("unit").alias("unit"), F.max(F.col("line") == 0).alias("whole")), "licence-texts")
+    similar = (similar_notices(texts, ["of"], "unit")
+               .union(similar_notices(texts.where("whole"), ["of"], "unit", TEXTS))
+               .where(F.col("similarity") >= MIN_SIMILARITY))
+    columns = ["path", "found_in", "rank", "license", "similarity"]
+    found = (units.where("rank > 0").join(similar, "of").select(columns)
+             .union(units.where("rank = 0").withColumns({"license": F.col("unit"), "similarity": F.lit(1.0)})
+                    .select(columns)))
     rank = F.when(F.col("license") == PROPRIETARY, 3).otherwise(F.col("rank"))
     found = found.groupBy("path", "found_in").agg(
         F.min(F.struct(rank.alias("rank"), (-F.col("similarity")).alias("s"), "license")).alias("best"))
