@@ -11,21 +11,18 @@ catch-up runs and tests.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopcast.functions.calendar import utc_date
 from shopcast.functions.text import lenient_timestamp, mean_price
 from shopcast.operators.cleaning import is_complete, is_valid_sale
 from shopcast.operators.sales import KNOWN_STATUSES
+from shopcast.operators.scan import total_and_lowest
+from shopcast.session import reliable_checkpoint
 from shopcast.sources.tables import INVOICE_BUSINESS_COLUMNS, SCHEMAS, read_table
 
 
@@ -42,11 +39,14 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     return reader.parquet(source_glob(folder, name))
 
 
-def run(stream: DataFrame, updates_path: str, checkpoint: str, mode: str = "update") -> None:
+def run(stream: DataFrame, updates_path: str, checkpoint: str, mode: str = "update",
+        change: Callable[[DataFrame, int], DataFrame] | None = None) -> None:
     """Process all available input, writing each micro-batch's rows to
-    ``updates_path/batch=<id>`` (idempotent per batch id), then stop."""
+    ``updates_path/batch=<id>`` (idempotent per batch id), then stop. ``change`` turns a
+    micro-batch and its id into the rows to write."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_path}/batch={batch_id}")
+        rows = change(batch, batch_id) if change else batch
+        rows.write.mode("overwrite").parquet(f"{updates_path}/batch={batch_id}")
 
     query = (stream.writeStream.outputMode(mode).foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -66,10 +66,13 @@ def _newest(spark: SparkSession, path: str, column: str) -> int | None:
         return None
 
 
-def latest(spark: SparkSession, work: str, keys: list[str], order: str) -> DataFrame:
+def latest(spark: SparkSession, work: str, keys: list[str], order: str,
+           before: int | None = None) -> DataFrame:
     """The current table: the newest row per key from the newest snapshot and the
-    batch folders written after it."""
+    batch folders written after it, or only those ``before`` a batch."""
     updates = spark.read.parquet(f"{work}/updates")
+    if before is not None:
+        updates = updates.filter(F.col("batch") < before)
     upto = _newest(spark, f"{work}/snapshots", "upto")
     if upto is not None:
         snapshot = (spark.read.parquet(f"{work}/snapshots").filter(F.col("upto") == upto)
@@ -96,60 +99,48 @@ def current(spark: SparkSession, work: str, keys: list[str], order: str,
 
 # ---------------------------------------------------------------- stock ledger
 
-# Functions of this module run in Python workers; ship them by value so executors
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def apply_movements(moves: DataFrame, stock: DataFrame) -> DataFrame:
+    """Stock of each product after its new movements, floored at zero at every step.
 
-STOCK_STATE = "stock long, last_movement_id long"
-STOCK_OUT = "product_id string, final_stock long, last_movement_id long"
-
-
-def _apply_movements(key: tuple, batches: Iterator[pd.DataFrame],
-                     state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one product's new movements in id order, floored at zero.
-
-    Movement ids at or below the last applied one were applied before and are
-    skipped, as are repeats inside the batch. The floor is vectorized: with ``S``
-    the stock plus the cumulative deltas, the floored stock is
-    ``S - min(0, running minimum of S)``.
+    ``stock`` has the ``stock`` and ``last_movement_id`` of every product. Movements up to that id
+    were applied before and are skipped, as are copies and unknown products. The others count in
+    the order of their ids. A product's movements are summed up piece by piece, so only their
+    total and lowest running sum meet its stock.
     """
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        stock, last_id = state.get
-    else:
-        stock, last_id = int(pdf["opening"].iloc[0]), None
-    new = pdf.drop_duplicates("movement_id").sort_values("movement_id")
-    if last_id is not None:
-        new = new[new["movement_id"] > last_id]
-    if new.empty:
-        return
-    level = stock + np.cumsum(new["delta"].to_numpy(dtype=np.int64))
-    floored = level - np.minimum(0, np.minimum.accumulate(level))
-    stock, last_id = int(floored[-1]), int(new["movement_id"].iloc[-1])
-    state.update((stock, last_id))
-    yield pd.DataFrame({"product_id": [key[0]], "final_stock": [stock],
-                        "last_movement_id": [last_id]})
+    new = (moves.dropDuplicates(["movement_id"]).join(stock, "product_id")
+           .where(F.col("last_movement_id").isNull() | (F.col("movement_id") > F.col("last_movement_id"))))
+    new = reliable_checkpoint(new.select("product_id", "movement_id", "delta"))
+    last = new.groupBy("product_id").agg(F.max("movement_id").alias("last_movement_id"))
+    level = F.col("stock") + F.col("total")
+    return (total_and_lowest(new, "product_id", ["movement_id"], "delta")
+            .join(last, "product_id").join(stock.drop("last_movement_id"), "product_id")
+            .select("product_id", (level - F.least(F.lit(0), F.col("stock") + F.col("lowest"))).alias("final_stock"),
+                    "last_movement_id"))
 
 
 def stock_ledger_stream(spark: SparkSession, folder: str, work: str,
                         max_files: int | None = None) -> DataFrame:
     """Keep each catalog product's stock current over arriving stock movements.
 
-    Movements join the static catalog (unknown products drop out, the opening stock
-    comes along) and are applied per product in arrival (movement id) order by a
-    stateful pandas function. Returns every catalog product with its stock and the
-    last applied movement (null when none).
+    Every micro-batch starts from the stock that the batches before it left. Returns every
+    catalog product with its stock and the last applied movement (null when none).
     """
     catalog = read_table(spark, folder, "store_products").select(
         F.col("id").alias("product_id"), F.col("stock").cast("long").alias("opening"))
-    moves = stream_table(spark, folder, "stock_movements", max_files).join(catalog, "product_id")
-    updates = moves.groupBy("product_id").applyInPandasWithState(
-        _apply_movements, STOCK_OUT, STOCK_STATE, "update", GroupStateTimeout.NoTimeout)
-    run(updates, f"{work}/updates", f"{work}/checkpoint")
-    stock = current(spark, work, ["product_id"], "last_movement_id")
-    return (catalog.join(stock, "product_id", "left")
-            .select("product_id", F.coalesce("final_stock", "opening").alias("final_stock"),
-                    "last_movement_id"))
+
+    def with_stock(written: DataFrame) -> DataFrame:
+        return catalog.join(written, "product_id", "left").select(
+            "product_id", F.coalesce("final_stock", "opening").alias("stock"), "last_movement_id")
+
+    def change(batch: DataFrame, batch_id: int) -> DataFrame:
+        nothing = spark.createDataFrame([], "product_id string, final_stock long, last_movement_id long")
+        before = latest(spark, work, ["product_id"], "last_movement_id", batch_id) if batch_id else nothing
+        return apply_movements(batch, with_stock(before))
+
+    run(stream_table(spark, folder, "stock_movements", max_files), f"{work}/updates", f"{work}/checkpoint",
+        change=change)
+    return with_stock(current(spark, work, ["product_id"], "last_movement_id")).withColumnRenamed(
+        "stock", "final_stock")
 
 
 # ---------------------------------------------------------------- status trend
