@@ -126,7 +126,7 @@ def assemble_inputs(requests: DataFrame, features: DataFrame) -> DataFrame:
     ok = reason.isNull()
     cal = calendar_columns("target_day")
     return joined.select(
-        "request_id", F.when(ok, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
+        "request_id", dated["stock_code"], F.when(ok, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
         reason.alias("reason"), "target_day", F.when(ok, F.col("latest_day")).alias("latest_day"),
         *[F.when(ok, F.col(c)).alias(c) for c in COPIED],
         *[F.when(ok, col).alias(name) for name, col in cal.items()])
@@ -135,7 +135,7 @@ def assemble_inputs(requests: DataFrame, features: DataFrame) -> DataFrame:
 def forecast_inputs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Scoring inputs of every forecast request."""
     features = demand_feature_build(spark, folder, out=out and f"{out}/features")
-    return assemble_inputs(read_table(spark, folder, "forecast_requests"), features)
+    return assemble_inputs(read_table(spark, folder, "forecast_requests"), features).drop("stock_code")
 
 
 # DuckDB statements stating what the jobs return.

@@ -2,7 +2,8 @@ import math
 
 import pytest
 
-from shopcast.operators import compare, prepare, profile
+from shopcast.functions.text import with_items
+from shopcast.operators import compare, inventory, prepare, profile
 from shopcast.sources.tables import SCHEMAS
 
 
@@ -110,3 +111,22 @@ def test_weekly_country_demand_first_and_gap_weeks(spark):
     assert (gap["prev_units"], gap["prev_revenue"], gap["units_change"]) == (0, 0.0, 4)
     assert gap["units_change_pct"] is None
     assert got[("DE", 15)]["prev_units"] is None
+
+
+def test_order_kpis_of_no_orders(spark):
+    row = inventory.order_kpis(spark.createDataFrame([], SCHEMAS["inventory_orders"])).first()
+    assert tuple(row) == (0, 0, 0.0, 0.0, None)
+
+
+def test_items_followed_by_other_fields_are_malformed(spark):
+    good = '[{"name": "a", "quantity": 1, "price": 2.5}]'
+    texts = [good, good + ',"z":0', good + ',"v":[]', good + "]", " " + good + " "]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, items string")
+    found = [(r["_items_status"], len(r["_items"])) for r in with_items(df).orderBy("id").collect()]
+    assert found == [("ok", 1), ("malformed", 0), ("malformed", 0), ("malformed", 0), ("ok", 1)]
+
+
+def test_more_models_than_the_table_has(spark):
+    rows = [("s", f"b{b}", f"m{m:02d}", float(m + b % 2)) for b in range(8) for m in range(12)]
+    test = compare.friedman(spark.createDataFrame(rows, "segment string, block string, model string, value double")).first()
+    assert test["critical_difference"] == pytest.approx(1.959964 * math.sqrt(12 * 13 / 48))
