@@ -21,14 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from shopcast.llm.words import PUNCTUATION, hashed_words, ngrams
+from shopcast.llm.arrow_groups import group_starts
+from shopcast.llm.words import PUNCTUATION, Words, hashed_words, ngrams
 
-# Positions of a span: 1 is hashed, 0 may differ.
-MASKS = ("1101101011", "1110010111", "1011101101")
+# Positions of a span: 1 is hashed, 0 may differ. Wherever the allowed number of words differs in
+# a stretch of ``MIN_WORDS`` or more, one of these masks fits between them.
+MASKS = ("1110011", "101111", "11001001001")
 MIN_WORDS = 13
 MAX_SUBSTITUTED = 0.2
 BLOCK_BYTES = 16_000_000
 _LOW = 22
+# Hits that are looked at together; repetitive texts have one for nearly every pair of words.
+HITS = 2_000_000
 
 
 class SeedIndex:
@@ -43,33 +47,63 @@ class SeedIndex:
         self.hashes = np.concatenate([p.hashes for p in parts])
         sizes = np.concatenate([np.diff(p.first) for p in parts])
         self.first = np.append(0, np.cumsum(sizes))
-        self.seeds = []
+        self.seeds, orders = [], []
         for places in self.places:
             seeds = ngrams(self.hashes, places)
             order = np.argsort(seeds)
             present = np.zeros(1 << _LOW, bool)
             present[seeds & np.uint64((1 << _LOW) - 1)] = True
-            self.seeds.append((places, seeds[order], order, present))
+            self.seeds.append((places, seeds[order], present, sum(map(len, orders))))
+            orders.append(order)
+        self.order = np.concatenate(orders)
 
     def overlaps(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int, int]]:
         """``(row, item, word in the text, word in the item, words, substituted)``."""
         for words in hashed_words(texts, PUNCTUATION):
-            pairs = []
-            for places, seeds, order, present in self.seeds:
+            found = []
+            for places, seeds, present, before in self.seeds:
                 spans = ngrams(words.hashes, places)
                 at = np.flatnonzero(present[spans & np.uint64((1 << _LOW) - 1)])
                 low = np.searchsorted(seeds, spans[at])
-                count = np.searchsorted(seeds, spans[at], side="right") - low
-                offsets = np.cumsum(count) - count
-                hit = order[np.arange(count.sum()) + np.repeat(low - offsets, count)]
-                pairs.append(np.stack([np.repeat(at, count), hit]))
-            at, hit = np.concatenate(pairs, axis=1)
-            row = np.searchsorted(words.first, at, side="right") - 1
-            item = np.searchsorted(self.first, hit, side="right") - 1
-            for r, i, shift in np.unique(np.stack([row, item, at - hit]), axis=1).T:
-                for start, n, bad in self._stretches(words.hashes, words.first[r], words.first[r + 1], i, shift):
-                    yield (words.row + int(r), int(i), int(start - words.first[r]),
-                           int(start - shift - self.first[i]), int(n), int(bad))
+                found.append(np.stack([at, low + before, np.searchsorted(seeds, spans[at], side="right") - low]))
+            at, low, count = np.concatenate(found, axis=1)
+            order = np.argsort(at, kind="stable")
+            order = order[count[order] > 0]
+            # What is covered in a text by an item, and the alignments that were tried.
+            seen: dict[tuple[int, int], tuple[np.ndarray, set[int]]] = {}
+            cuts = np.flatnonzero(np.diff(np.cumsum(count[order]) // HITS)) + 1
+            for part in np.split(order, cuts):
+                yield from self._settle(words, at[part], low[part], count[part], seen)
+
+    def _settle(self, words: Words, at: np.ndarray, low: np.ndarray, count: np.ndarray,
+                seen: dict) -> Iterator[tuple[int, int, int, int, int, int]]:
+        """Overlaps around hits. A hit inside an overlap with the same item is part of it."""
+        offsets = np.cumsum(count) - count
+        hit = self.order[np.arange(count.sum()) + np.repeat(low - offsets, count)]
+        at = np.repeat(at, count)
+        row = np.searchsorted(words.first, at, side="right") - 1
+        item = np.searchsorted(self.first, hit, side="right") - 1
+        order = np.lexsort((at, item, row))
+        at, shift, row, item = at[order], (at - hit)[order], row[order], item[order]
+        starts = group_starts(row, item)
+        for a, b in zip(starts[:-1], starts[1:]):
+            r, i = int(row[a]), int(item[a])
+            begin, end = int(words.first[r]), int(words.first[r + 1])
+            covered, tried = seen.setdefault((r, i), (np.zeros(end - begin, bool), set()))
+            places, shifts = at[a:b] - begin, shift[a:b]
+            while len(places):
+                live = ~covered[places]
+                places, shifts = places[live], shifts[live]
+                if not len(places):
+                    break
+                s = int(shifts[0])
+                if s not in tried:
+                    tried.add(s)
+                    for start, n, bad in self._stretches(words.hashes, begin, end, i, s):
+                        covered[start - begin:start - begin + n] = True
+                        yield (words.row + r, i, int(start - begin), int(start - s - self.first[i]), int(n), int(bad))
+                others = shifts != s
+                places, shifts = places[others], shifts[others]
 
     def _stretches(self, hashes: np.ndarray, begin: int, end: int, item: int,
                    shift: int) -> Iterator[tuple[int, int, int]]:
@@ -121,7 +155,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", tex
 
     Returns ``id``, ``item``, ``doc_start`` and ``item_start`` (in words), ``n_words`` and
     ``n_substituted``. Case and punctuation are ignored. A stretch has ``MIN_WORDS`` words or
-    more, of which at most a share of ``MAX_SUBSTITUTED`` differs; shorter items are too
+    more, of which at most a share of ``MAX_SUBSTITUTED`` differs. Where a repetitive text fits an
+    item in several ways, each part of it is reported once. Shorter items are too
     short to tell from chance and give none. Null and empty texts give none. Repeated rows
     are reported once each.
     """

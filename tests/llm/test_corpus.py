@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions, on small texts made up for the tests."""
 
+import itertools
 import os
 import random
 import re
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from shopcast.llm.decontamination import drop_contaminated, find_overlaps
+from shopcast.llm.decontamination import MASKS, drop_contaminated, find_overlaps
 from shopcast.llm.fixity import audit
 from shopcast.llm.language_id import predict, train
 from shopcast.llm.license_scan import TEXTS, scan
@@ -105,6 +106,22 @@ def test_leaks_with_changes_near_the_ends(spark):
     assert drop_contaminated(docs, bench).count() == len(rows) - len({r[0] for r in expected})
 
 
+@pytest.mark.parametrize("n", range(13, 21))
+def test_a_mask_fits_every_allowed_substitution(n):
+    places = [{i for i, bit in enumerate(mask) if bit == "1"} for mask in MASKS]
+    spans = [{start + i for i in p} for p in places for start in range(n - max(p))]
+    for changed in itertools.combinations(range(n), n // 5):
+        assert any(span.isdisjoint(changed) for span in spans), changed
+
+
+def test_leaks_in_repetitive_texts(spark):
+    bench = spark.createDataFrame([(1, "same " * 400)], "item_id int, text string")
+    docs = spark.createDataFrame([(1, "same " * 100_000), (2, "so " * 50 + "same " * 30)], "doc_id long, text string")
+    found = find_overlaps(docs, bench).collect()
+    covered = {i: sum(r.n_words for r in found if r.doc_id == i) for i in (1, 2)}
+    assert len(found) < 300 and covered[1] == 100_000 and 30 <= covered[2] <= 37
+
+
 def test_pieces_give_the_tokens_back(docs, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = pack(docs).collect()
