@@ -15,6 +15,7 @@ from shopcast.functions.text import (EMAIL_PATTERN, ITEMS, ITEMS_STATUS, digits_
                                      finite_or_zero, lenient_timestamp, lenient_utc_date, money,
                                      strip_blanks, with_items)
 from shopcast.operators.ordering import positions
+from shopcast.operators.scan import running_sum_and_min
 
 # Store order statuses: pending, completed, cancelled.
 PENDING, COMPLETED, CANCELLED = "Pendiente", "Completado", "Cancelado"
@@ -285,6 +286,36 @@ def check_out(lines: DataFrame, products: DataFrame) -> DataFrame:
                         F.when(accepted, items).alias("items"), F.when(accepted, total).alias("total"), "checked_out")
 
 
+def allocate_stock(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """What each pending order gets of the stock, oldest orders first.
+
+    Orders queue by creation time, unreadable ones last. Of each product an order gets what the
+    orders before it left, up to what it wants, and keeps that even if it cannot be shipped.
+    Items of unknown products get nothing; items without a quantity of 1 or more do not count.
+    ``can_ship`` says whether an order gets all it wants. The queue of a product that most orders
+    hold is added up piece by piece over several tasks.
+    """
+    pending = with_items(orders.where(F.col("status") == PENDING)).select(
+        F.col("id").alias("order_id"), lenient_timestamp("created_at").alias("created"), ITEMS)
+    wanted = (pending.select("order_id", "created", F.explode(ITEMS).alias("item"))
+              .where(F.col("item.quantity") >= 1)
+              .groupBy("order_id", "created", F.col("item.name").alias("name"))
+              .agg(F.sum("item.quantity").cast("bigint").alias("units")))
+    # A name belongs to one product, so the units per name are those per product.
+    known = (wanted.join(product_by_name(products), "name")
+             .withColumn("unreadable", F.col("created").isNull()))
+    queue = running_sum_and_min(known, "product_id", ["unreadable", "created", "order_id"], "units")
+    left = F.greatest(F.col("stock"), F.lit(0)) - (F.col("running_sum") - F.col("units"))
+    given = (queue.withColumn("given", F.greatest(F.least("units", left), F.lit(0)))
+             .groupBy("order_id").agg(F.sum("given").alias("given")))
+    total = wanted.groupBy("order_id").agg(F.sum("units").alias("wanted"))
+    units, allocated = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("wanted", "given"))
+    return (pending.select("order_id").join(total, "order_id", "left").join(given, "order_id", "left")
+            .select("order_id", units.alias("units"), allocated.alias("allocated_units"),
+                    (units - allocated).alias("missing_units"),
+                    ((units > 0) & (units == allocated)).alias("can_ship")))
+
+
 def stock_cover(products: DataFrame, current: DataFrame, orders: DataFrame,
                 window_days: int = 30) -> DataFrame:
     """Days of stock left per product at its recent daily sales rate.

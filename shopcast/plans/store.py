@@ -114,6 +114,12 @@ def order_admission(spark: SparkSession, folder: str, out: str | None = None) ->
     return written.select("order_id", "accepted", "reason", "failed_item", "total")
 
 
+def pending_order_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pending orders the stock covers, oldest first, and which were oversold."""
+    return sales.allocate_stock(read_table(spark, folder, "store_orders"),
+                                read_table(spark, folder, "store_products"))
+
+
 # DuckDB statements stating what the jobs return.
 
 def _sql_strip(col: str) -> str:
@@ -321,3 +327,21 @@ SELECT order_id,
   CASE WHEN first_invalid IS NULL AND first_fail IS NULL
        THEN CAST(round(coalesce(amount, 0), 2) AS DOUBLE) END AS total
 FROM per_order"""
+
+PENDING_ORDER_ALLOCATION_SQL = f"""
+WITH o AS (SELECT id, {_sql_ts('created_at')} AS ts, {_sql_items('items')} AS items FROM store_orders
+           WHERE status = 'Pendiente'),
+i AS (SELECT id, ts, unnest(items) AS item FROM o),
+w AS (SELECT id, ts, item.name AS name, sum(item.quantity) AS units FROM i WHERE item.quantity >= 1 GROUP BY ALL),
+p AS (SELECT name, arg_min(greatest(stock, 0), (created_at, id)) AS stock FROM store_products GROUP BY name),
+a AS (
+  SELECT w.id, greatest(0, least(units, stock - coalesce(sum(units) OVER (
+    PARTITION BY w.name ORDER BY ts NULLS LAST, w.id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))) AS given
+  FROM w JOIN p ON p.name = w.name
+),
+t AS (
+  SELECT o.id AS order_id, CAST(coalesce((SELECT sum(units) FROM w WHERE w.id = o.id), 0) AS BIGINT) AS units,
+    CAST(coalesce((SELECT sum(given) FROM a WHERE a.id = o.id), 0) AS BIGINT) AS allocated_units
+  FROM o
+)
+SELECT *, units - allocated_units AS missing_units, units > 0 AND units = allocated_units AS can_ship FROM t"""

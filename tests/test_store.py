@@ -26,6 +26,7 @@ CASES = [
     (store.order_items_json, store.ORDER_ITEMS_JSON_SQL, ["order_id"]),
     (store.catalog_labels, store.CATALOG_LABELS_SQL, ["product_id"]),
     (store.order_admission, store.ORDER_ADMISSION_SQL, ["order_id"]),
+    (store.pending_order_allocation, store.PENDING_ORDER_ALLOCATION_SQL, ["order_id"]),
 ]
 
 
@@ -40,6 +41,23 @@ def _order(oid, items, status="Pendiente", created="2025-01-01T10:00:00.000000+0
     return (oid, "Ana", "a@b.co", "600000000", "Calle Mayor 1", 0.0, status, items, created)
 
 
+def test_older_orders_are_served_first(spark):
+    products = spark.createDataFrame([("p1", None, "Taza", "", 2.0, 5, None, "2025-01-02"),
+                                      ("p2", None, "Vela", "", 1.0, -3, None, "2025-01-01")], SCHEMAS["store_products"])
+
+    def items(*pairs):
+        return "[" + ", ".join(f'{{"name": "{n}", "quantity": {q}, "price": 1.0}}' for n, q in pairs) + "]"
+
+    orders = [_order("b", items(("Taza", 1), ("Taza", 2)), created="2025-01-01T10:00:00.000000+00:00"),
+              _order("a", items(("Taza", 4)), created="2025-01-02T10:00:00.000000+00:00"),
+              _order("late", items(("Taza", 1)), created="some day"),
+              _order("none", items(("Vela", 1), ("Nada", 2), ("Taza", 0)), created="2024-01-01T10:00:00.000000+00:00"),
+              _order("empty", "[]"), _order("done", items(("Taza", 5)), "Completado", "2020-01-01T10:00:00.000000+00:00")]
+    found = sales.allocate_stock(spark.createDataFrame(orders, SCHEMAS["store_orders"]), products).collect()
+    assert {tuple(r) for r in found} == {("b", 3, 3, 0, True), ("a", 4, 2, 2, False), ("late", 1, 0, 1, False),
+                                         ("none", 3, 0, 3, False), ("empty", 0, 0, 0, False)}
+
+
 def test_admission_edge_cases(spark):
     products = spark.createDataFrame(
         [("p1", None, "Taza", "", 2.0, 5, None, "2025-01-02"),
