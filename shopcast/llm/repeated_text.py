@@ -51,8 +51,9 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text",
     if not 2 <= window <= 64:
         raise ValueError("window must be from 2 to 64 words")
     anchor_words = min(ANCHOR_WORDS, window - 1)
-    source = docs.select(F.col(id).alias("doc"), F.hash(text).alias("copy"),
-                         F.col(text).alias("text"))
+    # Rows without an id are told apart by their text alone, so its hash is longer there.
+    copy = F.when(F.col(id).isNull(), F.xxhash64(text)).otherwise(F.hash(text).cast("long"))
+    source = docs.select(F.col(id).alias("doc"), copy.alias("copy"), F.col(text).alias("text"))
     found = _shared_passages(source, window, anchor_words)
     once = (found.groupBy("anchor", "passage")
             .agg(F.count(F.lit(1)).alias("copies"),
@@ -61,9 +62,10 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text",
     spans = (found.join(repeated, ["anchor", "passage"])
              .groupBy("doc", "copy")
              .agg(F.collect_list(F.struct("start", "repeated")).alias("_spans")))
-    marked = docs.drop("n_words", "n_removed").withColumn("_copy", F.hash(text))
-    marked = marked.join(spans, F.col(id).eqNullSafe(spans["doc"]) & (F.col("_copy") == spans["copy"]),
-                         "left").drop("doc", "copy", "_copy")
+    spans = spans.withColumnsRenamed({"doc": "_span_doc", "copy": "_span_copy"})
+    marked = docs.drop(*{"n_words", "n_removed"} - {text}).withColumn("_copy", copy)
+    marked = marked.join(spans, F.col(id).eqNullSafe(F.col("_span_doc")) & (F.col("_copy") == F.col("_span_copy")),
+                         "left").drop("_span_doc", "_span_copy", "_copy")
     return _without(marked, text, window)
 
 
@@ -81,7 +83,7 @@ def _shared_passages(source: DataFrame, window: int, anchor_words: int) -> DataF
                      pa.array(anchor.view(np.int64)), pa.array(passage.view(np.int64))],
                     names=["doc", "copy", "start", "windows", "anchor", "passage"])
 
-    marks = source.mapInArrow(mark, f"doc {kind}, copy int, start int, windows int, anchor long, "
+    marks = source.mapInArrow(mark, f"doc {kind}, copy long, start int, windows int, anchor long, "
                                     "passage long")
     shared = marks.groupBy("anchor").count().where("count > 1")
     return _written(marks.join(shared, "anchor", "left_semi"), "shared-passages")

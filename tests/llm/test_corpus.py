@@ -15,7 +15,7 @@ import corpus_pipeline
 from shopcast.llm.decontamination import MASKS, drop_contaminated, find_overlaps
 from shopcast.llm.fixity import audit
 from shopcast.llm.language_id import predict, train
-from shopcast.llm.license_scan import TEXTS, scan
+from shopcast.llm.license_scan import TEXTS, scan, similar_notices
 from shopcast.llm.line_cleaning import clean_lines
 from shopcast.llm.near_duplicates import join_similar
 from shopcast.llm.packing import pack
@@ -59,6 +59,15 @@ def test_repeats_match_brute_force(docs, texts):
         assert WORD.findall(found[i].text or "") == [w for j, w in enumerate(words) if j not in gone]
 
 
+def test_repeats_without_ids_and_with_other_columns(spark):
+    alone, twice = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    rows = [(None, alone, "x", 1), (None, twice, "y", 2), (None, twice + " end", "z", 3), (5, None, "v", 4)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, doc string, copy int"))
+    assert found.columns == ["doc_id", "text", "doc", "copy", "n_words", "n_removed"]
+    assert {(r["doc"], r["copy"], r.n_removed) for r in found.collect()} == {("x", 1, 0), ("y", 2, 40), ("z", 3, 40),
+                                                                            ("v", 4, 0)}
+
+
 def test_similar_match_brute_force(docs, texts):
     sets = []
     for t in texts:
@@ -157,6 +166,29 @@ def test_line_rules(spark):
     assert found[5].n_repeat_words == 30 and found[5].base_failed
 
 
+def test_notice_similarity_matches_plain_cosine(spark):
+    notices = (("A", "use it as you like it"), ("B", "all rights reserved"), ("C", "use at your own risk"))
+    units = ["use it as you like it", "You may USE it at your own risk.", "rights, all reserved; rights", "no word of it", ""]
+    split = [Counter(re.findall(r"\w+", t.lower())) for _, t in notices]
+    rare = {w: np.log((1 + len(split)) / sum(w in s for s in split)) for s in split for w in s}
+
+    def vector(words):
+        return {w: n * rare.get(w, np.log(1 + len(split))) for w, n in words.items()}
+
+    def cosine(a, b):
+        return sum(a[w] * b.get(w, 0) for w in a) / np.sqrt(sum(x * x for x in a.values()) * sum(x * x for x in b.values()))
+
+    expected = {}
+    for i, unit in enumerate(units):
+        own = vector(Counter(re.findall(r"\w+", unit.lower())))
+        near = [(-round(cosine(vector(s), own), 9), name) for (name, _), s in zip(notices, split) if own.keys() & s.keys()]
+        if near:
+            expected[i] = (min(near)[1], pytest.approx(-min(near)[0], abs=1e-8))
+    df = spark.createDataFrame(list(enumerate(units)), "i int, t string")
+    found = {r.i: (r.license, r.similarity) for r in similar_notices(df, ["i"], "t", notices).collect()}
+    assert found == expected
+
+
 def test_languages(spark):
     rng = random.Random(1)
     stems = {"aa": ["lor", "mip", "sut"], "bb": ["kra", "ghu", "zov"], "cc": ["eei", "oua", "iue"]}
