@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shopcast.functions.calendar import calendar_columns, utc_date
 from shopcast.operators import prepare
+from shopcast.operators.drift import MAX_INDEX, population_stability
 from shopcast.operators.ordering import positions
 from shopcast.plans.demand import FEATURES_CTE, demand_feature_build
 from shopcast.sources.sinks import output_path, write_and_reload
@@ -87,6 +88,15 @@ def forecastable_products(spark: SparkSession, folder: str, out: str | None = No
         "stock_code", F.col("position").cast("int"), "n_products")
 
 
+def feature_drift(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """How far each feature of the test rows has moved away from the training rows, to decide
+    when to retrain."""
+    rows = prepare.chronological_split(demand_feature_build(spark, folder, out))
+    return population_stability(rows, prepare.SCALED).select(
+        "feature", "n_bins", F.col("old_mean").alias("train_mean"), F.col("new_mean").alias("test_mean"), "psi",
+        (F.col("psi") > MAX_INDEX).alias("drifted"))
+
+
 def parse_request_day(requests: DataFrame) -> DataFrame:
     """``target_day``: the request's date, or the UTC date of ``requested_at`` when it
     is null; ``bad_date`` when the text is not a valid YYYY-MM-DD date."""
@@ -258,3 +268,27 @@ SELECT request_id, CASE WHEN reason IS NULL THEN 'ok' ELSE 'error' END AS status
   CASE WHEN reason IS NULL THEN (['Enero', 'Febrero', 'Marzo', 'Abril', 'Mayo', 'Junio', 'Julio',
     'Agosto', 'Septiembre', 'Octubre', 'Noviembre', 'Diciembre'])[month(target_day)] END AS month_name
 FROM j"""
+
+FEATURE_DRIFT_SQL = "WITH " + TRAINING_SET_CTE + """,
+v AS (
+  UNPIVOT (SELECT CASE WHEN position < floor(n_all * 0.7) THEN 'train' ELSE 'test' END AS split,
+    """ + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in prepare.SCALED) + """
+    FROM ordered WHERE position < floor(n_all * 0.7) OR position >= floor(n_all * 0.85))
+  ON """ + ", ".join(prepare.SCALED) + """ INTO NAME feature VALUE value
+),
+q AS (SELECT feature, quantile_cont(value, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS qs
+      FROM v WHERE split = 'train' GROUP BY 1),
+cuts AS (SELECT feature, list_distinct(list_transform(qs, lambda x: round(x, 6))) AS cuts FROM q),
+b AS (SELECT feature, len(cuts) + 1 AS n_bins, unnest(range(0, len(cuts) + 1)) AS bin FROM cuts),
+t AS (SELECT feature, count(*) FILTER (split = 'train') AS a, count(*) FILTER (split = 'test') AS z,
+        avg(value) FILTER (split = 'train') AS train_mean, avg(value) FILTER (split = 'test') AS test_mean
+      FROM v GROUP BY 1),
+n AS (SELECT feature, len(list_filter(cuts, lambda c: c < round(value, 6))) AS bin,
+        count(*) FILTER (split = 'train') AS a, count(*) FILTER (split = 'test') AS z
+      FROM v JOIN cuts USING (feature) GROUP BY 1, 2),
+s AS (SELECT b.feature, b.n_bins, train_mean, test_mean, (coalesce(n.a, 0) + 0.5) / (t.a + 0.5 * n_bins) AS old,
+        (coalesce(n.z, 0) + 0.5) / (t.z + 0.5 * n_bins) AS new
+      FROM b JOIN t USING (feature) LEFT JOIN n ON n.feature = b.feature AND n.bin = b.bin WHERE t.a > 0 AND t.z > 0)
+SELECT feature, CAST(n_bins AS INTEGER) AS n_bins, train_mean, test_mean, sum((new - old) * ln(new / old)) AS psi,
+  sum((new - old) * ln(new / old)) > 0.2 AS drifted
+FROM s GROUP BY ALL"""

@@ -11,6 +11,7 @@ CASES = [
     (training.seeded_sample, training.SEEDED_SAMPLE_SQL, ["split", "stock_code", "day"]),
     (training.forecastable_products, training.FORECASTABLE_PRODUCTS_SQL, ["stock_code"]),
     (training.forecast_inputs, training.FORECAST_INPUTS_SQL, ["request_id"]),
+    (training.feature_drift, training.FEATURE_DRIFT_SQL, ["feature"]),
 ]
 
 
