@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcast.functions.calendar import utc_date
-from shopcast.operators import baskets
+from shopcast.operators import baskets, returns
 from shopcast.operators.cleaning import clean_lines, is_complete, is_valid_sale, quarantine_lines
 from shopcast.operators.features import WARM_UP_ROWS, demand_features, product_day_demand
 from shopcast.sources.sinks import output_path, write_and_reload
@@ -97,6 +97,11 @@ def bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.bought_together(load_clean_lines(spark, folder))
 
 
+def net_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily demand per product, less the units that customers returned."""
+    return returns.net_demand(load_lines(spark, folder))
+
+
 # DuckDB statements over the same tables (registered as views under their names)
 # stating what each job returns.
 

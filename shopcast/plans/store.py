@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcast.operators import sales
+from shopcast.operators import customers, sales
 from shopcast.sources.sinks import output_path, write_and_reload
 from shopcast.sources.tables import read_table
 
@@ -120,6 +120,16 @@ def pending_order_allocation(spark: SparkSession, folder: str) -> DataFrame:
                                 read_table(spark, folder, "store_products"))
 
 
+def store_customers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The customers behind the store's orders; also writes the customer of every order."""
+    orders = write_and_reload(customers.orders_by_contact(_orders(spark, folder)),
+                              output_path(spark, out, "orders_by_contact"))
+    found = write_and_reload(customers.customers_of_orders(orders), output_path(spark, out, "store_customers"))
+    write_and_reload(orders.join(found.select("person", "customer_id"), "person").select("order_id", "customer_id"),
+                     output_path(spark, out, "order_customers"))
+    return found.drop("person")
+
+
 # DuckDB statements stating what the jobs return.
 
 def _sql_strip(col: str) -> str:
