@@ -223,3 +223,34 @@ SELECT r.stock_code, r.rank, r.companion, r.n_together, h.n AS n_baskets, r.n_to
   r.n_together / h.n / (c.n / (SELECT count(DISTINCT InvoiceNo) FROM b)) AS lift
 FROM r JOIN held h ON h.StockCode = r.stock_code JOIN held c ON c.StockCode = r.companion
 WHERE r.rank <= 5"""
+
+NET_DEMAND_SQL = "WITH " + CLEAN_LINES_CTE + """,
+back AS (
+  SELECT DISTINCT * EXCLUDE (loaded_at) FROM invoice_lines
+  WHERE starts_with(InvoiceNo, 'C') AND Quantity < 0 AND CustomerID IS NOT NULL AND InvoiceDate IS NOT NULL
+),
+events AS (
+  SELECT CustomerID, StockCode, InvoiceDate AS ts, 1 AS bought, sum(Quantity) AS units FROM clean GROUP BY ALL
+  UNION ALL
+  SELECT CustomerID, StockCode, InvoiceDate AS ts, 0 AS bought, sum(Quantity) AS units FROM back GROUP BY ALL
+),
+summed AS (
+  SELECT *, sum(units) OVER (PARTITION BY CustomerID, StockCode ORDER BY ts, bought) AS total FROM events
+),
+heights AS (
+  SELECT *, total - least(0, min(total) OVER (PARTITION BY CustomerID, StockCode ORDER BY ts, bought)) AS height
+  FROM summed
+),
+later AS (
+  SELECT *, min(height) OVER (PARTITION BY CustomerID, StockCode ORDER BY ts, bought
+                              ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS lowest
+  FROM heights
+),
+taken AS (
+  SELECT StockCode, CAST(ts AS DATE) AS day, units,
+         greatest(0, least(units, height - coalesce(lowest, height))) AS taken
+  FROM later WHERE bought = 1
+)
+SELECT StockCode AS stock_code, day, CAST(sum(units) AS BIGINT) AS quantity,
+       CAST(sum(taken) AS BIGINT) AS returned_quantity, CAST(sum(units) - sum(taken) AS BIGINT) AS net_quantity
+FROM taken GROUP BY ALL"""

@@ -11,7 +11,7 @@ from shopcast.operators.customers import customers_of_orders, orders_by_contact
 from shopcast.operators.groups import connected_groups
 from shopcast.operators.returns import taken_back
 from shopcast.plans import demand, ledgers, store
-from tests.frames import close, duck
+from tests.frames import assert_same, close, duck
 
 
 def _rows(con, sql):
@@ -154,6 +154,12 @@ def test_net_demand_equals_replay(spark, data_root, folder):
         k: (q, b, q - b) for k, (q, b) in days.items()}
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_net_demand_equals_sql(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    assert_same(demand.net_demand(spark, path), duck(path), demand.NET_DEMAND_SQL, key=["stock_code", "day"])
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_cart_prices_equal_replay(spark, data_root, folder):
     path = f"{data_root}/{folder}"
