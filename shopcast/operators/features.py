@@ -65,9 +65,14 @@ def add_calendar(df: DataFrame, day: str = "day") -> DataFrame:
     return df.select("*", *[c.alias(n) for n, c in cols.items()])
 
 
-def demand_features(clean: DataFrame) -> DataFrame:
-    """The demand feature table: product-day rows with at least 30 earlier rows in
-    their series, their lags, rolling statistics and calendar fields."""
-    history = with_history(product_day_demand(clean))
+def daily_features(daily: DataFrame) -> DataFrame:
+    """The feature table of product-day rows: those with at least 30 earlier rows in their
+    series, their lags, rolling statistics and calendar fields."""
+    history = with_history(daily)
     kept = history.filter(F.col("_row") > WARM_UP_ROWS).drop("_row")
     return add_calendar(kept).select(*FEATURE_COLUMNS)
+
+
+def demand_features(clean: DataFrame) -> DataFrame:
+    """The demand feature table of clean invoice lines."""
+    return daily_features(product_day_demand(clean))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from shopcast.operators.cleaning import clean_lines, drop_incomplete, valid_sales
-from shopcast.operators.features import FEATURE_COLUMNS, demand_features
+from shopcast.operators.features import FEATURE_COLUMNS, daily_features, demand_features, product_day_demand
 from shopcast.plans.demand import DEMAND_FEATURES_SQL, load_lines
 from shopcast.sources.sinks import output_path
 
@@ -34,6 +34,17 @@ def current_features(spark: SparkSession, path: str) -> DataFrame:
     return rows.join(newest, ["stock_code", "generation"]).select(*FEATURE_COLUMNS)
 
 
+def touched_features(lines: DataFrame, is_new: Column) -> DataFrame:
+    """The features of all products that have new clean lines.
+
+    Lines are summed per day before the products are picked: picking lines would bring all
+    lines of a product into one task.
+    """
+    touched = (valid_sales(drop_incomplete(lines.where(is_new)))
+               .select(F.col("StockCode").alias("stock_code")).distinct())
+    return daily_features(product_day_demand(clean_lines(lines)).join(touched, "stock_code", "left_semi"))
+
+
 def refresh(lines: DataFrame, is_new: Column, path: str, generation: int) -> DataFrame:
     """Add a generation for the products of the new lines; return what it changed.
 
@@ -42,9 +53,7 @@ def refresh(lines: DataFrame, is_new: Column, path: str, generation: int) -> Dat
     """
     spark = lines.sparkSession
     before = current_features(spark, path)
-    touched = valid_sales(drop_incomplete(lines.where(is_new))).select("StockCode").distinct()
-    write_generation(demand_features(clean_lines(lines.join(touched, "StockCode", "left_semi"))),
-                     path, generation)
+    write_generation(touched_features(lines, is_new), path, generation)
     # A product without new lines has no row of this generation to compare with.
     after = spark.read.parquet(path).where(F.col("generation") == generation)
     return changed_rows(before, after.select(*FEATURE_COLUMNS))

@@ -54,6 +54,24 @@ def test_late_repeated_and_untouched_lines(spark, scratch):
     assert sorted(spark_rows(refresh.current_features(spark, scratch + "/t"))[1]) == sorted(before[1])
 
 
+def test_refresh_joins_product_days_not_lines(spark, monkeypatch, scratch):
+    lines = spark.createDataFrame([_line("a", d, 5, 1) for d in range(32)], SCHEMAS["invoice_lines"])
+    written = []
+    monkeypatch.setattr(refresh, "write_generation", lambda features, path, generation: written.append(features))
+    demand_features(clean_lines(lines)).write.parquet(scratch + "/t/generation=1")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Small tables would be broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        refresh.refresh(lines, F.lit(True), scratch + "/t", 1)
+        plan = written[0]._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    join = next(i for i, step in enumerate(plan) if "Join LeftSemi" in step)
+    summed = next(i for i, step in enumerate(plan) if "Aggregate" in step and "sum(Quantity" in step)
+    assert join < summed
+
+
 def _plain_lags(series, n_lags=30):
     """Mean rank and RMSE per lag, and the Friedman p-value, by loops over each product's series."""
     ranks, rmse, ties = [0.0] * n_lags, [0.0] * n_lags, 0
