@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopcast.session import work_path
+from shopcast.sources.sinks import write_and_reload
+
+# Pairs that one task forms and counts at once.
+PAIRS_PER_TASK = 2_000_000
+
 
 def bought_together(lines: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` companions that share the most invoices with each product.
@@ -14,10 +20,17 @@ def bought_together(lines: DataFrame, k: int = 5) -> DataFrame:
     number follows the products on an invoice. ``share`` is the part of a product's invoices
     that hold the companion, ``lift`` compares it with the companion's part of all invoices.
     Ties go to the smaller code.
+
+    Most pairs of a large catalogue are rare, so a task holds nearly every pair that it forms.
+    The invoices are therefore dealt into more parts the more pairs there are.
     """
-    baskets = lines.select("InvoiceNo", "StockCode").distinct()
-    pairs = (baskets.withColumnRenamed("StockCode", "a")
-             .join(baskets.withColumnRenamed("StockCode", "b"), "InvoiceNo").filter("a < b")
+    baskets = write_and_reload(lines.select("InvoiceNo", "StockCode").distinct(),
+                               work_path(lines.sparkSession, "baskets"))
+    sizes = baskets.groupBy("InvoiceNo").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    n_pairs = sizes.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+    dealt = baskets.repartition(1 + int(n_pairs // PAIRS_PER_TASK), "InvoiceNo")
+    pairs = (dealt.withColumnRenamed("StockCode", "a")
+             .join(dealt.withColumnRenamed("StockCode", "b"), "InvoiceNo").filter("a < b")
              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_together")))
     directed = pairs.select("n_together", F.inline(F.array(
         F.struct(F.col("a").alias("stock_code"), F.col("b").alias("companion")),
